@@ -1,15 +1,18 @@
-"""Lake tables: reading, creating, appending, versions and schema changes.
+"""Lake tables: reading, creating, appending and schema changes.
 
-Tables are Parquet.  Every writing function takes the table's path or name
-from its caller; nothing here removes data it did not write in the same call.
+Tables are Parquet.  Schema changes that Parquet tables cannot make in place
+(dropping a column, back-filling a new one) write the changed table to a new
+folder and point the catalog table at it; the old folder is left as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlake.session import run_id
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -27,21 +30,24 @@ def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None
     return df.select(*columns) if columns else df
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None,
                  provider: str = "parquet", partitioned_by: list[str] | None = None) -> None:
-    """Create the table's database and the table itself if they are missing."""
+    """Create the table's database and the table itself if they are missing.
+
+    Without ``location`` the table is managed: its data lives in the
+    database's folder and goes with the table when it is dropped.
+    """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {provider}{part} LOCATION '{location}'"
-    )
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {provider}{part}{loc}")
 
 
 def insert_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Batch append matched by column name, not by position."""
-    view = f"_insert_{abs(hash((table, id(df))))}"
+    view = f"_insert_{run_id()}"
     df.createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {view}")
@@ -49,34 +55,71 @@ def insert_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
         spark.catalog.dropTempView(view)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Write a table with one folder per value of ``by``, so filters on it prune files.
 
-    Rows are first clustered by the partition values, so each task writes few
-    folders and the table gets few, large files per partition.
+    Rows are clustered by the partition values first, so each value's rows are
+    written by one task into few files.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
-    """Drop a table with its data; dropping a missing table is not an error.
+    """Drop a table if it exists; returns whether it existed.
 
-    Returns whether the table existed.  For a table with a location the data
-    folder goes with it: the table is first turned into a managed one is not
-    possible on every catalog, so the rows are removed with ``TRUNCATE``.
+    A managed table's data folder goes with it; an external table's files
+    belong to whoever wrote them and stay.
     """
     existed = spark.catalog.tableExists(name)
-    if existed:
-        spark.sql(f"TRUNCATE TABLE {name}") if _is_external(spark, name) else None
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     return existed
 
 
-def _is_external(spark: SparkSession, name: str) -> bool:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Type").collect()
-    return bool(rows) and rows[0]["data_type"].upper() == "EXTERNAL"
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
 
-def add_column(spark: SparkSession, table: str, name: str, dtype: str) -> None:
-    """Add a column; existing rows read null in it."""
-    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {dtype})")
+
+def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> str:
+    """Replace a table's contents with ``rows`` written to a new sibling folder.
+
+    The catalog entry is recreated over the new folder with the same
+    partitioning; returns the new folder.
+    """
+    parts = _partition_columns(spark, table)
+    folder = f"{_location(spark, table).rstrip('/')}_{run_id()}"
+    writer = rows.write.mode("errorifexists")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(folder)
+    schema = spark.read.parquet(folder).schema
+    ordered = T.StructType([f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts])
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    ensure_table(spark, table, ordered, folder, partitioned_by=parts or None)
+    if parts:
+        spark.catalog.recoverPartitions(table)
+    return folder
+
+
+def add_column(spark: SparkSession, table: str, name: str, dtype: str, fill: Column | None = None) -> None:
+    """Add a column as the last data column.
+
+    Without ``fill`` existing rows read null (a metadata change only); with
+    ``fill`` existing rows are back-filled from that expression.
+    """
+    if fill is None:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {dtype})")
+        return
+    current = spark.table(table)
+    parts = _partition_columns(spark, table)
+    data_cols = [c for c in current.columns if c not in parts]
+    rewrite_table(spark, table, current.select(*data_cols, fill.cast(dtype).alias(name), *parts))
+
+
+def drop_column(spark: SparkSession, table: str, name: str) -> None:
+    """Remove a column, keeping every row (Parquet tables are rewritten)."""
+    rewrite_table(spark, table, spark.table(table).drop(name))
