@@ -241,6 +241,6 @@ f AS (SELECT *, CASE WHEN standing AND coalesce(NOT lag(standing) OVER w, true)
       FROM o WINDOW w AS (PARTITION BY vehicle_number ORDER BY timestamp)),
 g AS (SELECT *, sum(s) OVER (PARTITION BY vehicle_number ORDER BY timestamp) AS rid FROM f)
 SELECT vehicle_number, min(timestamp) AS dwell_start, max(timestamp) AS dwell_end, count(*) AS snapshots,
-       arg_min(longitude, timestamp) AS longitude, arg_min(latitude, timestamp) AS latitude
+       arg_min_null(longitude, timestamp) AS longitude, arg_min_null(latitude, timestamp) AS latitude
 FROM g WHERE standing GROUP BY vehicle_number, rid
 """

@@ -37,9 +37,9 @@ def latest_position_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 LATEST_POSITION_PER_VEHICLE_SQL = """
-SELECT vehicle_id, arg_max(id, (timestamp, id)) AS id, max(timestamp) AS timestamp,
-       arg_max(TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 2) AS DOUBLE), (timestamp, id)) AS x,
-       arg_max(TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 3) AS DOUBLE), (timestamp, id)) AS y
+SELECT vehicle_id, arg_max_null(id, (timestamp, id)) AS id, max(timestamp) AS timestamp,
+       arg_max_null(TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 2) AS DOUBLE), (timestamp, id)) AS x,
+       arg_max_null(TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 3) AS DOUBLE), (timestamp, id)) AS y
 FROM map_positions GROUP BY vehicle_id
 """
 
