@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake.operators import clusters as C
 from transitlake.operators import spatial as G
 from transitlake.plans.observations import silver
 
@@ -93,3 +94,7 @@ WHERE a.vehicle_number < b.vehicle_number
 GROUP BY ALL
 HAVING min(""" + _HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon2="b.lon") + """) <= 150
 """
+
+
+def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.stop_clusters(silver(spark, data_dir))
