@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitlake.operators import positions as Pos
 from transitlake.plans.observations import silver
 from transitlake.session import new_run_dir, use_utc
+from transitlake.sources.jdbc import read_positions_split
 from transitlake.sources.tables import read_table
 
 
@@ -117,3 +118,18 @@ def spatially_clustered_positions(spark: SparkSession, data_dir: str) -> DataFra
     path = new_run_dir(spark, "clustered_positions")
     Pos.write_spatially_clustered(map_points(spark, data_dir), path)
     return spark.read.parquet(path).select("id", "vehicle_id", "timestamp", "x", "y", "cell_x", "cell_y")
+
+
+SPLIT_READS = 8
+
+
+def scan_positions_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole positions table read as parallel id ranges.
+
+    The relational database is not reachable here, so its Parquet copy stands
+    in; ``read_positions_jdbc`` is the same split against the database.
+    """
+    return read_positions_split(map_positions(spark, data_dir), SPLIT_READS)
+
+
+SCAN_POSITIONS_SPLIT_SQL = "SELECT * FROM map_positions"

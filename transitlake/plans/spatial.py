@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import clusters as C
+from transitlake.operators import shapes
 from transitlake.operators import spatial as G
 from transitlake.plans.observations import silver
 
-_HAVERSINE = """2 * 6371008.8 * asin(least(1, sqrt(
+_HAVERSINE = """2 * 6371008.8 * asin(sqrt((
     pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)
   + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"""
 
@@ -98,3 +100,9 @@ HAVING min(""" + _HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon
 
 def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stop_clusters(silver(spark, data_dir))
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route direction's inferred path as ordered vertices and a WKT line."""
+    rows = silver(spark, data_dir)
+    return shapes.route_shapes(rows, max_abs_lat=G.max_abs_latitude(rows.select(F.col("latitude").alias("lat"))))
