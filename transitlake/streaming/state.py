@@ -18,11 +18,13 @@ from transitlake.sources.files import exists
 STATE_COLUMNS = ["vehicle_number", "transport", "route", "longitude", "latitude", "speed", "delay_seconds",
                  "timestamp", "measurement_time"]
 ORDER_COLUMNS = ["timestamp", "measurement_time", "batch_id", "message_id", "line_no"]
+# Rows equal in all of the above are ordered by their values, so the choice never depends on arrival.
+TIE_COLUMNS = ["transport", "route", "longitude", "latitude", "speed", "delay_seconds"]
 
 
 def latest_per_vehicle(rows: DataFrame) -> DataFrame:
     """One row per vehicle: greatest timestamp, fix time (nulls lowest), batch, message, line."""
-    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS + TIE_COLUMNS])
     fields = [c for c in dict.fromkeys(STATE_COLUMNS + ORDER_COLUMNS) if c != "vehicle_number"]
     payload = F.struct(*[F.col(c) for c in fields])
     best = rows.where(F.col("vehicle_number").isNotNull()).groupBy("vehicle_number").agg(
