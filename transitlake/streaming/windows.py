@@ -1,52 +1,97 @@
 """Event-time window counts over the silver stream, tolerant of late snapshots.
 
-Spark's watermark is 10 minutes behind the latest snapshot time seen in
-earlier micro-batches; a row is dropped as too late when its window has
-already closed under that watermark, and closed windows' state is released.
-Results are emitted in update mode into a changelog (one partition per
-micro-batch, replaced when a batch is replayed); the current count of a
-window is its row from the latest micro-batch that touched it.
+The watermark trails the latest snapshot time of earlier micro-batches by
+the allowed lateness.  Spark does not promise to drop rows behind it, so the
+count is kept per window key with ``applyInPandasWithState``: a row whose
+window has already ended at the batch's watermark is ignored, and a window's
+state is released by an event-time timeout at its end.  Each micro-batch
+emits the current totals of the windows it touched (update mode) into a
+changelog, one partition per micro-batch, replaced when a batch is replayed;
+a window's value is its row from the latest micro-batch that touched it.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitlake.functions.geo import GRID_CELL_DEG, grid_cell, has_fix
 
+# The per-window function runs in executors' Python workers; pickling this
+# module's functions by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LATENESS = "10 minutes"
+_STATE = "observations long, speed_sum double, speed_rows long"
+
+
+def _window_totals(key_names: list[str]):
+    out_cols = ["window_start_ms", "window_end_ms", *key_names, "observations", "speed_sum", "speed_rows"]
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        end_ms = int(key[1])
+        parts = [b for b in batches if not b.empty]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        if end_ms <= state.getCurrentWatermarkMs():
+            return
+        n, s, k = state.get if state.exists else (0, 0.0, 0)
+        speed = rows["speed"]
+        n, s, k = n + len(rows), s + float(speed.sum(skipna=True)), k + int(speed.notna().sum())
+        state.update((n, s, k))
+        state.setTimeoutTimestamp(end_ms)
+        yield pd.DataFrame([[*key, n, s, k]], columns=out_cols)
+
+    return run
+
+
+def _windowed(rows: DataFrame, window: F.Column, keys: list[str], key_types: str, lateness: str) -> DataFrame:
+    framed = rows.withWatermark("timestamp", lateness).select(
+        window.alias("w"), *keys, "timestamp",
+        F.col("speed").cast("double").alias("speed"),
+    )
+    keyed = framed.select(
+        F.unix_millis(F.col("w.start")).alias("window_start_ms"), F.unix_millis(F.col("w.end")).alias("window_end_ms"),
+        *keys, "timestamp", "speed",
+    )
+    out_schema = f"window_start_ms long, window_end_ms long, {key_types}, observations long, speed_sum double, speed_rows long"
+    totals = keyed.groupBy("window_start_ms", "window_end_ms", *keys).applyInPandasWithState(
+        _window_totals(keys), out_schema, _STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    return totals.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn(
+        "window_end", F.timestamp_millis("window_end_ms")
+    )
 
 
 def route_window_counts(silver: DataFrame, width: str = "5 minutes", lateness: str = LATENESS) -> DataFrame:
     """Observations and mean speed per route in tumbling event-time windows."""
-    return (
-        silver.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", width).alias("w"), "transport", "route")
-        .agg(F.count(F.lit(1)).alias("observations"), F.avg("speed").alias("mean_speed"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "transport", "route", "observations", "mean_speed",
-        )
-    )
+    totals = _windowed(silver, F.window("timestamp", width), ["transport", "route"],
+                       "transport string, route string", lateness)
+    mean_speed = F.when(F.col("speed_rows") > 0, F.col("speed_sum") / F.col("speed_rows"))
+    return totals.select("window_start", "window_end", "transport", "route", "observations",
+                         mean_speed.alias("mean_speed"))
 
 
 def grid_sliding_counts(silver: DataFrame, width: str = "10 minutes", slide: str = "5 minutes",
                         lateness: str = LATENESS, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
     """Observations per grid cell in sliding event-time windows."""
-    located = silver.where(has_fix(F.col("longitude"), F.col("latitude")))
-    return (
-        located.withWatermark("timestamp", lateness)
-        .groupBy(
-            F.window("timestamp", width, slide).alias("w"),
-            grid_cell(F.col("longitude"), cell_deg).alias("cell_x"),
-            grid_cell(F.col("latitude"), cell_deg).alias("cell_y"),
-        )
-        .agg(F.count(F.lit(1)).alias("observations"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "cell_x", "cell_y", "observations")
-    )
+    located = silver.where(has_fix(F.col("longitude"), F.col("latitude"))).withColumn(
+        "cell_x", grid_cell(F.col("longitude"), cell_deg)
+    ).withColumn("cell_y", grid_cell(F.col("latitude"), cell_deg))
+    totals = _windowed(located, F.window("timestamp", width, slide), ["cell_x", "cell_y"],
+                       "cell_x long, cell_y long", lateness)
+    return totals.select("window_start", "window_end", "cell_x", "cell_y", "observations")
 
 
 class ChangelogSink:
@@ -67,15 +112,24 @@ class ChangelogSink:
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def run_update_query(aggregated: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def run_update_query(aggregated: DataFrame, changelog: str, checkpoint: str, trigger: dict | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Start the aggregation in update mode, writing each micro-batch to the changelog.
 
     Micro-batches without new rows are not run: in update mode they would
     only release state, which the next batch with rows does anyway.
+    ``state_partitions`` sets how many state partitions a new checkpoint gets
+    (the session's shuffle partitions by default); a restart keeps the
+    checkpoint's own number.
     """
     spark = aggregated.sparkSession
-    before = spark.conf.get(NO_DATA_BATCHES, "true")
+    before = {k: spark.conf.get(k, None) for k in (NO_DATA_BATCHES, SHUFFLE_PARTITIONS)}
     spark.conf.set(NO_DATA_BATCHES, "false")
+    if state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
     try:
         return (
             aggregated.writeStream.outputMode("update")
@@ -85,7 +139,11 @@ def run_update_query(aggregated: DataFrame, changelog: str, checkpoint: str, tri
             .start()
         )
     finally:
-        spark.conf.set(NO_DATA_BATCHES, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def current_values(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
