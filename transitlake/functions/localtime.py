@@ -21,10 +21,16 @@ def _last_sunday_1am_utc(year: Column, month: int) -> Column:
     return F.unix_date(last_sunday).cast("bigint") * DAY_S + 3600
 
 
+def summer_bounds(epoch_s: Column) -> tuple[Column, Column]:
+    """Epoch seconds when summer time starts and ends in the UTC year of an instant."""
+    year = F.year(F.date_from_unix_date(F.floor(epoch_s / DAY_S).cast("int")))
+    return _last_sunday_1am_utc(year, 3), _last_sunday_1am_utc(year, 10)
+
+
 def utc_offset_s(epoch_s: Column) -> Column:
     """The city's UTC offset in seconds at an instant given as epoch seconds."""
-    year = F.year(F.date_from_unix_date(F.floor(epoch_s / DAY_S).cast("int")))
-    summer = (epoch_s >= _last_sunday_1am_utc(year, 3)) & (epoch_s < _last_sunday_1am_utc(year, 10))
+    start, end = summer_bounds(epoch_s)
+    summer = (epoch_s >= start) & (epoch_s < end)
     return F.when(summer, F.lit(SUMMER_OFFSET_S)).otherwise(F.lit(STANDARD_OFFSET_S))
 
 
@@ -50,16 +56,20 @@ def fix_instant(ts: Column, seconds_of_day: Column) -> Column:
 
     Each of the two offsets is tried on the local day of ``ts`` and the day
     before; a candidate counts only if the city really kept that offset then.
+    Candidates lie within a day before ``ts`` and summer time never spans New
+    Year, so the summer-time bounds of ``ts``'s year decide for all of them.
     """
     t = F.unix_seconds(ts)
     m = seconds_of_day
+    start, end = summer_bounds(t)
     candidates = []
     for off in (STANDARD_OFFSET_S, SUMMER_OFFSET_S):
         day = F.floor((t + off) / DAY_S)
         for back in (0, 1):
             c = (day - back) * DAY_S + m - off
-            valid = (c <= t) & (c >= t - DAY_S) & (utc_offset_s(c) == off)
-            candidates.append(F.when(valid, c))
+            in_summer = (c >= start) & (c < end)
+            kept = in_summer if off == SUMMER_OFFSET_S else ~in_summer
+            candidates.append(F.when((c <= t) & (c >= t - DAY_S) & kept, c))
     best = F.greatest(*candidates)
     in_range = m.isNotNull() & (m >= 0) & (m < DAY_S)
     return F.when(in_range, F.timestamp_seconds(best))

@@ -35,6 +35,8 @@ MIN_POINTS = 20
 # Shrinks the cell so rounding can never put two points of a cell beyond the link distance.
 _CELL_MARGIN = 1.0 - 1e-6
 _SHIFT = 1 << 30
+# Side of the square blocks of cells handled by one Python call.
+BLOCK = 16
 
 
 def cell_sides(distance_m: float, min_abs_lat: float) -> tuple[float, float]:
@@ -70,27 +72,35 @@ def _haversine_np(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(a)))
 
 
-def _linked(distance_m: float):
-    """Per cell: which of its forward neighbour cells hold a point within ``distance_m`` of one of its own."""
-    dlat = math.degrees(distance_m / EARTH_RADIUS_M) * (1 + 1e-9)
+def _cell_links(own: pd.DataFrame, other: pd.DataFrame, distance_m: float, block: int) -> np.ndarray:
+    """Cells of ``other`` holding a point within ``distance_m`` of a point of ``own``.
+
+    Distances are taken in chunks of at most ``block`` pairs, keeping each
+    neighbouring point's minimum.
+    """
+    alat, alon = own["lat"].to_numpy(), own["lon"].to_numpy()
+    blat, blon = other["lat"].to_numpy(), other["lon"].to_numpy()
+    nearest = np.full(len(blat), np.inf)
+    step = max(1, block // len(blat))
+    for i in range(0, len(alat), step):
+        d = _haversine_np(alat[i:i + step, None], alon[i:i + step, None], blat[None, :], blon[None, :])
+        nearest = np.minimum(nearest, d.min(axis=0))
+    return np.unique(other["cell"].to_numpy()[nearest <= distance_m])
+
+
+def _linked(distance_m: float, block: int = 2_000_000):
+    """Per block of cells: for each cell, its forward neighbour cells within ``distance_m``."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf[pdf["side"] == 0]
         found_a, found_b = [], []
-        if own.empty:
-            return pd.DataFrame({"cell_a": found_a, "cell_b": found_b}, dtype="int64")
-        cell_a = int(own["cell"].iloc[0])
-        alat, alon = own["lat"].to_numpy(), own["lon"].to_numpy()
-        for cell_b, b in pdf[pdf["side"] == 1].groupby("cell"):
-            b = b.sort_values("lat")
-            blat, blon = b["lat"].to_numpy(), b["lon"].to_numpy()
-            lo = np.searchsorted(blat, alat - dlat, "left")
-            hi = np.searchsorted(blat, alat + dlat, "right")
-            for la, lo_a, i, j in zip(alat, alon, lo, hi):
-                if j > i and (_haversine_np(la, lo_a, blat[i:j], blon[i:j]) <= distance_m).any():
-                    found_a.append(cell_a)
-                    found_b.append(int(cell_b))
-                    break
+        for cell, rows in pdf.groupby("group_cell", sort=False):
+            side = rows["side"].to_numpy()
+            own, other = rows[side == 0], rows[side == 1]
+            if own.empty or other.empty:
+                continue
+            linked = _cell_links(own, other, distance_m, block)
+            found_a.extend([int(cell)] * len(linked))
+            found_b.extend(int(c) for c in linked)
         return pd.DataFrame({"cell_a": found_a, "cell_b": found_b}, dtype="int64")
 
     return run
@@ -140,15 +150,21 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
     # Half of the neighbourhood, so each unordered pair of cells is tested once.
     half = [(dx, dy) for dx in range(-rx, rx + 1) for dy in range(-ry, ry + 1) if (dx, dy) > (0, 0)]
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in half])
-    own = cells.select(F.col("cell").alias("group_cell"), F.lit(0).alias("side"), "cell", "lon", "lat")
+    own = cells.select(F.col("cell").alias("group_cell"), F.col("cx").alias("gx"), F.col("cy").alias("gy"),
+                       F.lit(0).alias("side"), "cell", "lon", "lat")
     # Each point also joins the groups of the cells that have its cell as a forward neighbour.
     as_neighbour = cells.select("cell", "lon", "lat", "cx", "cy", F.explode(offsets).alias("o")).select(
         _cell_id(F.col("cx") - F.col("o.dx"), F.col("cy") - F.col("o.dy")).alias("group_cell"),
+        (F.col("cx") - F.col("o.dx")).alias("gx"), (F.col("cy") - F.col("o.dy")).alias("gy"),
         F.lit(1).alias("side"), "cell", "lon", "lat",
     )
     occupied = cells.select(F.col("cell").alias("group_cell")).distinct()
     candidates = own.unionByName(as_neighbour.join(occupied, "group_cell", "left_semi"))
-    links = candidates.groupBy("group_cell").applyInPandas(_linked(distance_m), "cell_a long, cell_b long")
+    # Cells are handled in blocks of BLOCK x BLOCK, one Python call per block.
+    blocked = candidates.withColumn(
+        "block", F.struct(F.floor(F.col("gx") / BLOCK).alias("bx"), F.floor(F.col("gy") / BLOCK).alias("by"))
+    ).drop("gx", "gy")
+    links = blocked.groupBy("block").applyInPandas(_linked(distance_m), "cell_a long, cell_b long")
     nodes = cells.select(F.col("cell").alias("node")).distinct()
     labels = connected_components(nodes, links.select(F.col("cell_a").alias("src"), F.col("cell_b").alias("dst")))
     labelled = cells.join(labels.withColumnRenamed("node", "cell"), "cell")
