@@ -26,8 +26,21 @@ def test_as_of_read_pushes_the_version_filter(spark, sf001):
 
 
 def test_viewport_filter_reaches_the_clustered_scan(spark, sf001):
-    plan = _plan(positions.points_in_viewport(spark, sf001))
-    assert "GreaterThanOrEqual(x,25.19)" in plan and "LessThanOrEqual(y,54.72)" in plan
+    inside = positions.points_in_viewport(spark, sf001)
+    plan = _plan(inside)
+    assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,25.19), LessThanOrEqual(x,25.37)" in plan
+
+
+
+def test_clustered_layout_lets_a_box_skip_files(spark, sf001):
+    from transitlake.operators.positions import points_in_viewport, write_spatially_clustered
+    from transitlake.session import new_run_dir
+
+    path = new_run_dir(spark, "t_layout")
+    write_spatially_clustered(positions.map_points(spark, sf001), path, rows_per_file=500)
+    inside = points_in_viewport(spark.read.parquet(path))
+    touched = inside.select(F.input_file_name()).distinct().count()
+    assert touched < len(spark.read.parquet(path).inputFiles())
 
 
 def test_partitioned_silver_prunes_dates(spark, sf001):

@@ -36,7 +36,7 @@ MIN_POINTS = 20
 _CELL_MARGIN = 1.0 - 1e-6
 _SHIFT = 1 << 30
 # Side of the square blocks of cells handled by one Python call.
-BLOCK = 16
+BLOCK = 8
 
 
 def cell_sides(distance_m: float, min_abs_lat: float) -> tuple[float, float]:

@@ -119,17 +119,22 @@ def with_grid_cells(points: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataF
     )
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def write_spatially_clustered(points: DataFrame, path: str, cell_deg: float = GRID_CELL_DEG,
-                              files: int | None = None) -> None:
+                              rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write points grouped and sorted by grid cell.
 
     ``repartitionByRange`` on (cell_x, cell_y) gives each file a compact range
     of cells and the sort inside files keeps Parquet row-group min/max
     statistics tight, so a read with a box filter on x/y skips most files and
-    row groups, as the spatial index did.
+    row groups, as the spatial index did.  Files hold about ``rows_per_file``
+    rows each, so their number follows the data, not the cluster.
     """
     cells = with_grid_cells(points, cell_deg)
-    n = files or points.sparkSession.sparkContext.defaultParallelism
-    laid_out = cells.repartitionByRange(n, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y", "x", "y")
+    n = max(1, -(-points.count() // rows_per_file))
+    # x and y after the cell let a crowded cell spread over several files.
+    laid_out = cells.repartitionByRange(n, "cell_x", "cell_y", "x", "y").sortWithinPartitions("cell_x", "cell_y", "x", "y")
     laid_out.write.mode("errorifexists").parquet(path)
 

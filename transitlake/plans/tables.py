@@ -49,7 +49,7 @@ READ_AS_OF_SQL = f"SELECT * FROM silver_gps WHERE batch_id <= {AS_OF_VERSION}"
 def write_silver_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written with one folder per UTC service date, read back."""
     path = new_run_dir(spark, "silver_by_date")
-    write_partitioned(service_dates(silver(spark, data_dir)), path, ["service_date"])
+    write_partitioned(service_dates(silver(spark, data_dir)), path, ["service_date"], ["message_id", "line_no"])
     return spark.read.parquet(path)
 
 

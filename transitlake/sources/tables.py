@@ -55,13 +55,21 @@ def insert_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
         spark.catalog.dropTempView(view)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], split_by: list[str] | None = None,
+                      rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table with one folder per value of ``by``, so filters on it prune files.
 
-    Rows are clustered by the partition values first, so each value's rows are
-    written by one task into few files.
+    Rows are range-partitioned on ``by`` and then ``split_by``, so each value's
+    rows go to a few neighbouring tasks and a value holding a large share of
+    the rows is still split across tasks; files hold about ``rows_per_file``
+    rows.
     """
-    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    n = max(1, -(-df.count() // rows_per_file))
+    keys = [*by, *(split_by or [])]
+    df.repartitionByRange(n, *keys).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
