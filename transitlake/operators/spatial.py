@@ -107,7 +107,8 @@ def close_pairs(points: DataFrame, group_cols: list[str], id_col: str, distance_
     build = keyed.select(
         *group_cols, F.col(id_col).alias("id_b"), F.col("lon").alias("lon_b"), F.col("lat").alias("lat_b"), "cx", "cy"
     )
-    joined = probe.join(build, on=[*group_cols, "cx", "cy"]).where(F.col("id_a") < F.col("id_b"))
+    # Both sides grow with the data: a shuffled sort-merge join, never a broadcast.
+    joined = probe.join(build.hint("merge"), on=[*group_cols, "cx", "cy"]).where(F.col("id_a") < F.col("id_b"))
     dist = haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     close = joined.select(*group_cols, "id_a", "id_b", dist.alias("distance_m")).where(F.col("distance_m") <= distance_m)
     return close.groupBy(*group_cols, "id_a", "id_b").agg(F.min("distance_m").alias("distance_m"))
@@ -120,7 +121,11 @@ def max_abs_latitude(points: DataFrame, lat_col: str = "lat") -> float:
 
 
 def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -> DataFrame:
-    """Vehicles of the same route and direction within ``distance_m`` in the same snapshot."""
+    """Vehicles of the same route and direction within ``distance_m`` in the same snapshot.
+
+    Repeated rows are not removed first: they only repeat candidate pairs,
+    which the per-pair minimum folds together.
+    """
     group_cols = ["timestamp", "transport", "route", "direction_type"]
     pts = (
         _located(silver)
@@ -128,7 +133,6 @@ def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -
                & F.col("route").isNotNull() & F.col("direction_type").isNotNull())
         .select(*group_cols, "vehicle_number",
                 F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"))
-        .distinct()
     )
     pairs = close_pairs(pts, group_cols, "vehicle_number", distance_m, max_abs_latitude(pts))
     return pairs.select(
