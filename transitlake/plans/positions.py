@@ -21,6 +21,27 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pos.map_points(map_positions(spark, data_dir))
 
 
+_PARSED_POINTS = """
+SELECT id, vehicle_id, timestamp,
+       CASE WHEN g.x IS NOT NULL AND g.y IS NOT NULL AND g.srid IS NOT NULL THEN g END AS geometry,
+       CASE WHEN g.x IS NOT NULL AND g.y IS NOT NULL AND g.srid IS NOT NULL THEN g.x END AS x,
+       CASE WHEN g.x IS NOT NULL AND g.y IS NOT NULL AND g.srid IS NOT NULL THEN g.y END AS y
+FROM (SELECT *, {'x': TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 2) AS DOUBLE),
+                 'y': TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 3) AS DOUBLE),
+                 'srid': TRY_CAST(regexp_extract(geometry, '^SRID=(-?[0-9]+);POINT\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)$', 1) AS INTEGER)} AS g
+      FROM map_positions)
+"""
+
+MAP_POINTS_SQL = _PARSED_POINTS
+
+POINTS_IN_VIEWPORT_SQL = f"SELECT * FROM ({_PARSED_POINTS}) WHERE x BETWEEN 25.19 AND 25.37 AND y BETWEEN 54.65 AND 54.72"
+
+SPATIALLY_CLUSTERED_POSITIONS_SQL = f"""
+SELECT id, vehicle_id, timestamp, x, y, CAST(floor(x / 0.01) AS BIGINT) AS cell_x, CAST(floor(y / 0.01) AS BIGINT) AS cell_y
+FROM ({_PARSED_POINTS})
+"""
+
+
 def points_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points inside the map's opening view, read from a copy laid out by grid cell.
 

@@ -32,7 +32,7 @@ TRAILER_INSTANT = (
     "[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) GMT$', 1), '%d %b %Y %H:%M:%S')"
 )
 
-PARSED_LINES = """
+_PARSED_LINES = """
 WITH m AS ({decoded}),
 l AS (SELECT message_id, raw_message, text IS NULL AS bad_payload,
              list_filter(regexp_split_to_array(text, '\\r?\\n'), lambda x: regexp_matches(x, '\\S')) AS lines
@@ -47,7 +47,16 @@ SELECT *, string_split(raw_line, ',') AS f,
             WHEN ts IS NULL THEN 'bad_timestamp'
             WHEN len(string_split(raw_line, ',')) < 18 THEN 'too_few_fields' END AS reason
 FROM v
-""".format(decoded=DECODED_MESSAGES.format(source="bronze_gps"), trailer=TRAILER_INSTANT.format(line="lines[-1]"))
+"""
+
+
+def parsed_lines(source: str) -> str:
+    """The per-line parse over a relation with ``message_id, raw_message``."""
+    return _PARSED_LINES.format(decoded=DECODED_MESSAGES.format(source=source),
+                                trailer=TRAILER_INSTANT.format(line="lines[-1]"))
+
+
+PARSED_LINES = parsed_lines("bronze_gps")
 
 _DIRECTION = "array_to_string(f[14:len(f) - 4], ',')"
 _REPAIRED = (
@@ -56,8 +65,8 @@ _REPAIRED = (
     " END, d, '')"
 )
 
-REFINE_SILVER_SQL = """
-WITH p AS ({parsed}),
+_REFINED = """
+WITH p AS ({{parsed}}),
 u AS (SELECT *, nullif({direction}, '') AS d FROM p WHERE reason IS NULL)
 SELECT message_id, line_no,
        {c0} AS transport, {c1} AS route, {c2} AS trip_id, {c3} AS vehicle_number,
@@ -68,7 +77,6 @@ SELECT message_id, line_no,
        {ib} AS interval_before, {ia} AS interval_after, ts AS timestamp
 FROM u
 """.format(
-    parsed=PARSED_LINES,
     direction=_DIRECTION,
     repaired=_REPAIRED,
     c0=_field(1), c1=_field(2),
@@ -81,6 +89,22 @@ FROM u
     ia=_INT.format(v="nullif(f[len(f) - 1], '')", t="INTEGER"),
 )
 
+REFINE_SILVER_SQL = _REFINED.format(parsed=PARSED_LINES)
+
+_TOPIC_AS_BRONZE = """(SELECT topic || '-' || CAST("partition" AS VARCHAR) || '-' || CAST("offset" AS VARCHAR) AS message_id,
+       decode(value) AS raw_message FROM feed_messages)"""
+
+LAND_BRONZE_SQL = "SELECT * FROM " + _TOPIC_AS_BRONZE
+
+INGEST_CHAIN_SQL = _REFINED.format(parsed=parsed_lines(_TOPIC_AS_BRONZE))
+
+REFRESH_MAP_POINTS_SQL = """
+SELECT message_id, line_no, vehicle_number AS vehicle_id, timestamp,
+       {{'x': CAST(longitude AS DOUBLE), 'y': CAST(latitude AS DOUBLE), 'srid': 4326}} AS geometry,
+       CAST(longitude AS DOUBLE) AS x, CAST(latitude AS DOUBLE) AS y
+FROM ({refined}) WHERE vehicle_number IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+""".format(refined=REFINE_SILVER_SQL)
+
 SILVER_REJECTS_SQL = """
 WITH p AS ({parsed})
 SELECT message_id, line_no, raw_line, reason FROM p WHERE reason IS NOT NULL

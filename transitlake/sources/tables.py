@@ -30,6 +30,14 @@ def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None
     return df.select(*columns) if columns else df
 
 
+def read_table_stream(spark: SparkSession, table: str, max_files: int | None = None) -> DataFrame:
+    """A catalog table's appends as a stream, oldest files first."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.table(table)
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None,
                  provider: str = "parquet", partitioned_by: list[str] | None = None) -> None:
     """Create the table's database and the table itself if they are missing.
