@@ -45,6 +45,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Msg.header_drift(feed_messages(spark, data_dir))
 
 
+def refined_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bronze table refined in one batch, without writing anything."""
+    return R.refine_silver(bronze(spark, data_dir))
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle line or message of bronze that refinement cannot use, with the reason."""
     return R.silver_rejects(bronze(spark, data_dir))
