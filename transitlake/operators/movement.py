@@ -38,8 +38,13 @@ def stale_fixes(silver: DataFrame, older_than_s: int = STALE_AFTER_S) -> DataFra
 
 
 def _fixes(silver: DataFrame) -> DataFrame:
+    """Located rows of known vehicles, partitioned once by vehicle and UTC day.
+
+    The dedup or grouping that follows and the window over a vehicle's day
+    both reuse this partitioning, so the rows are shuffled once.
+    """
     usable = silver.where(has_fix(F.col("longitude"), F.col("latitude")) & F.col("vehicle_number").isNotNull())
-    return usable.withColumn("service_date", utc_date(F.col("timestamp")))
+    return usable.withColumn("service_date", utc_date(F.col("timestamp"))).repartition("vehicle_number", "service_date")
 
 
 def _fix_order() -> Window:
@@ -126,7 +131,7 @@ def trip_trajectories(silver: DataFrame) -> DataFrame:
     """Each trip's ordered path of distinct (timestamp, fix time, position) points."""
     pts = silver.where(has_fix(F.col("longitude"), F.col("latitude")) & F.col("trip_id").isNotNull())
     point_cols = ["timestamp", "measurement_time", "longitude", "latitude"]
-    distinct_pts = pts.select("trip_id", *point_cols).distinct()
+    distinct_pts = pts.select("trip_id", *point_cols).repartition("trip_id").dropDuplicates()
     return distinct_pts.groupBy("trip_id").agg(
         F.sort_array(F.collect_list(F.struct(*point_cols))).alias("path")
     )

@@ -74,7 +74,7 @@ def nearest_vehicles(silver: DataFrame, k: int = NEAREST_K, centre: tuple[float,
     lat0, lon0 = centre
     pts = _located(silver).where(F.col("vehicle_number").isNotNull())
     dist = haversine_m(F.lit(lat0), F.lit(lon0), F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    per_vehicle = pts.groupBy("timestamp", "vehicle_number").agg(F.min(dist).alias("distance_m"))
+    per_vehicle = pts.repartition("timestamp").groupBy("timestamp", "vehicle_number").agg(F.min(dist).alias("distance_m"))
     w = Window.partitionBy("timestamp").orderBy(F.col("distance_m"), F.col("vehicle_number"))
     ranked = per_vehicle.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("timestamp", F.col("rank").cast("int").alias("rank"), "vehicle_number", "distance_m")
