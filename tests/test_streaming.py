@@ -15,6 +15,7 @@ from transitlake.streaming import windows
 from transitlake.streaming.dedup import drop_resent
 from transitlake.streaming.lake import new_lake
 from transitlake.streaming.replay import read_versions, stage_versions
+from transitlake.operators.versions import version_summary, version_watermarks
 
 CAUGHT_UP = {"availableNow": True}
 
@@ -46,8 +47,11 @@ def test_ingest_chain_equals_batch_and_survives_reruns(spark, sf001):
     bronze = spark.table(lake.table("bronze"))
     assert bronze.count() == records.count() == bronze.select("message_id").distinct().count()
     # One version per micro-batch that had rows; no version for the empty rerun.
-    versions = spark.table(lake.table("silver")).select("batch_id").distinct().count()
-    assert versions <= records.count()
+    stored = spark.table(lake.table("silver"))
+    summary = spark.table(lake.table("versions"))
+    assert stored.select("batch_id").distinct().count() == summary.count() <= records.count()
+    per_version = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("max_ts"))
+    assert per_version.exceptAll(summary.select("batch_id", "rows", "max_ts")).count() == 0
 
 
 def test_fresh_checkpoint_on_filled_table_is_refused(spark, sf001):
@@ -94,23 +98,39 @@ def test_dedup_stream_across_batches(spark):
     assert kept == [0, 3, 4]
 
 
-def test_window_stream_drops_rows_behind_the_watermark(spark):
-    lake = new_lake(spark, "t_windows")
+def _window_rows(spark):
     base = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
 
     def row(batch, minute):
-        return ("Autobusai", "4G", 30, base + dt.timedelta(minutes=minute), batch)
+        return ("Autobusai", "4G", 30, base + dt.timedelta(minutes=minute), batch, 25.28, 54.68)
 
-    rows = spark.createDataFrame(
-        [row(0, 0), row(1, 30), row(2, 1), row(2, 25), row(3, 22)],
-        "transport string, route string, speed int, timestamp timestamp, batch_id bigint",
+    return spark.createDataFrame(
+        [row(0, 0), row(1, 30), row(2, 1), row(2, 25), row(3, 22), row(3, 2), row(4, 31)],
+        "transport string, route string, speed int, timestamp timestamp, batch_id bigint, "
+        "longitude float, latitude float",
     )
+
+
+def _run_windows(spark, rows, per_batch, job):
+    lake = new_lake(spark, f"t_{job}_{per_batch}")
     stage_versions(rows, lake.path("versions"))
-    stream = read_versions(spark, lake.path("versions"), rows.schema)
-    windows.run_update_query(windows.route_window_counts(stream), lake.path("log"), lake.checkpoint("w"),
-                             CAUGHT_UP).awaitTermination()
-    got = {(r.window_start.minute, r.observations) for r in windows.current_values(
-        spark, lake.path("log"), ["window_start", "transport", "route"]).collect()}
-    # After batch 1 the watermark is 08:20: the 08:00 window is closed (row at 08:01 dropped),
-    # 08:25 is open; 08:22 still falls in the open 08:20 window.
-    assert got == {(0, 1), (30, 1), (25, 1), (20, 1)}
+    stream = read_versions(spark, lake.path("versions"), rows.schema, per_batch)
+    marks = version_watermarks(version_summary(rows), windows.LATENESS_S)
+    counts = getattr(windows, job)(stream, marks)
+    keys = ["window_start", "transport", "route"] if job == "route_window_counts" else ["window_start", "cell_x", "cell_y"]
+    windows.run_update_query(counts, lake.path("log"), lake.checkpoint("w"), CAUGHT_UP).awaitTermination()
+    return {(r.window_start.strftime("%H:%M"), r.observations) for r in windows.current_values(
+        spark, lake.path("log"), keys).collect()}
+
+
+def test_window_stream_drops_rows_behind_the_watermark(spark):
+    got = _run_windows(spark, _window_rows(spark), 1, "route_window_counts")
+    # After version 1 the watermark is 08:20: the row at 08:01 (window 08:00-08:05) is too late,
+    # 08:22 and 08:25 fall in open windows; 08:02 in version 3 is too late again.
+    assert got == {("08:00", 1), ("08:30", 2), ("08:25", 1), ("08:20", 1)}
+
+
+def test_windows_do_not_depend_on_versions_per_micro_batch(spark):
+    rows = _window_rows(spark)
+    for job in ("route_window_counts", "grid_sliding_counts"):
+        assert _run_windows(spark, rows, 1, job) == _run_windows(spark, rows, 10, job)

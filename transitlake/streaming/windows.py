@@ -1,97 +1,78 @@
 """Event-time window counts over the silver stream, tolerant of late snapshots.
 
-The watermark trails the latest snapshot time of earlier micro-batches by
-the allowed lateness.  Spark does not promise to drop rows behind it, so the
-count is kept per window key with ``applyInPandasWithState``: a row whose
-window has already ended at the batch's watermark is ignored, and a window's
-state is released by an event-time timeout at its end.  Each micro-batch
-emits the current totals of the windows it touched (update mode) into a
-changelog, one partition per micro-batch, replaced when a batch is replayed;
-a window's value is its row from the latest micro-batch that touched it.
+Each silver version's rows meet the watermark of their version: the allowed
+lateness before the latest snapshot time of all earlier versions.  A row is
+dropped when its window has ended by then; Spark's own late-row filter is not
+relied on, since it uses the watermark of the micro-batch before.  The
+version watermarks come from a small table with one row per version, joined
+to the stream, so several versions may share a micro-batch without changing
+the result.  The counts are Spark's native streaming aggregation with a
+watermark on the snapshot time, which releases a window's state once the
+window has closed; Spark's watermark never runs ahead of the version
+watermarks, so no window is released while a later row may still count.
+Updated windows go to a changelog, one partition per micro-batch (replaced
+when a batch is replayed); a window's value is its latest row.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitlake.functions.geo import GRID_CELL_DEG, grid_cell, has_fix
-
-# The per-window function runs in executors' Python workers; pickling this
-# module's functions by value lets them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from transitlake.operators.versions import version_watermarks
 
 LATENESS = "10 minutes"
-_STATE = "observations long, speed_sum double, speed_rows long"
-
-
-def _window_totals(key_names: list[str]):
-    out_cols = ["window_start_ms", "window_end_ms", *key_names, "observations", "speed_sum", "speed_rows"]
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        end_ms = int(key[1])
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        if end_ms <= state.getCurrentWatermarkMs():
-            return
-        n, s, k = state.get if state.exists else (0, 0.0, 0)
-        speed = rows["speed"]
-        n, s, k = n + len(rows), s + float(speed.sum(skipna=True)), k + int(speed.notna().sum())
-        state.update((n, s, k))
-        state.setTimeoutTimestamp(end_ms)
-        yield pd.DataFrame([[*key, n, s, k]], columns=out_cols)
-
-    return run
-
-
-def _windowed(rows: DataFrame, window: F.Column, keys: list[str], key_types: str, lateness: str) -> DataFrame:
-    framed = rows.withWatermark("timestamp", lateness).select(
-        window.alias("w"), *keys, "timestamp",
-        F.col("speed").cast("double").alias("speed"),
-    )
-    keyed = framed.select(
-        F.unix_millis(F.col("w.start")).alias("window_start_ms"), F.unix_millis(F.col("w.end")).alias("window_end_ms"),
-        *keys, "timestamp", "speed",
-    )
-    out_schema = f"window_start_ms long, window_end_ms long, {key_types}, observations long, speed_sum double, speed_rows long"
-    totals = keyed.groupBy("window_start_ms", "window_end_ms", *keys).applyInPandasWithState(
-        _window_totals(keys), out_schema, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    return totals.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn(
-        "window_end", F.timestamp_millis("window_end_ms")
-    )
+LATENESS_S = 600
+BROADCAST_LIMIT_ROWS = 1_000_000
+
 
+def with_version_watermark(silver: DataFrame, watermarks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Stream rows with their version's watermark, and Spark's watermark on ``timestamp``.
+
+    The watermark table is broadcast when its counted size allows.
+    """
+    small = watermarks.count() <= BROADCAST_LIMIT_ROWS
+    side = F.broadcast(watermarks) if small else watermarks
+    return silver.withWatermark("timestamp", lateness).join(side, "batch_id", "left")
 
-def route_window_counts(silver: DataFrame, width: str = "5 minutes", lateness: str = LATENESS) -> DataFrame:
+
+def lake_watermarks(spark: SparkSession, versions_table: str, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Version watermarks from the refine sink's versions table (one row per version)."""
+    return version_watermarks(spark.table(versions_table), lateness_s)
+
+
+def _in_time(w: str = "w") -> F.Column:
+    return F.col("version_watermark").isNull() | (F.col(f"{w}.end") > F.col("version_watermark"))
+
+
+def route_window_counts(silver: DataFrame, watermarks: DataFrame, width: str = "5 minutes",
+                        lateness: str = LATENESS) -> DataFrame:
     """Observations and mean speed per route in tumbling event-time windows."""
-    totals = _windowed(silver, F.window("timestamp", width), ["transport", "route"],
-                       "transport string, route string", lateness)
-    mean_speed = F.when(F.col("speed_rows") > 0, F.col("speed_sum") / F.col("speed_rows"))
-    return totals.select("window_start", "window_end", "transport", "route", "observations",
-                         mean_speed.alias("mean_speed"))
+    framed = with_version_watermark(silver, watermarks, lateness).select(
+        F.window("timestamp", width).alias("w"), "transport", "route", "speed", "version_watermark"
+    )
+    counts = framed.where(_in_time()).groupBy("w", "transport", "route").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("speed").alias("mean_speed")
+    )
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "transport", "route", "observations", "mean_speed")
 
 
-def grid_sliding_counts(silver: DataFrame, width: str = "10 minutes", slide: str = "5 minutes",
+def grid_sliding_counts(silver: DataFrame, watermarks: DataFrame, width: str = "10 minutes", slide: str = "5 minutes",
                         lateness: str = LATENESS, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
     """Observations per grid cell in sliding event-time windows."""
-    located = silver.where(has_fix(F.col("longitude"), F.col("latitude"))).withColumn(
-        "cell_x", grid_cell(F.col("longitude"), cell_deg)
-    ).withColumn("cell_y", grid_cell(F.col("latitude"), cell_deg))
-    totals = _windowed(located, F.window("timestamp", width, slide), ["cell_x", "cell_y"],
-                       "cell_x long, cell_y long", lateness)
-    return totals.select("window_start", "window_end", "cell_x", "cell_y", "observations")
+    located = silver.where(has_fix(F.col("longitude"), F.col("latitude")))
+    framed = with_version_watermark(located, watermarks, lateness).select(
+        F.window("timestamp", width, slide).alias("w"),
+        grid_cell(F.col("longitude"), cell_deg).alias("cell_x"),
+        grid_cell(F.col("latitude"), cell_deg).alias("cell_y"),
+        "version_watermark",
+    )
+    counts = framed.where(_in_time()).groupBy("w", "cell_x", "cell_y").agg(F.count(F.lit(1)).alias("observations"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "cell_x", "cell_y", "observations")
 
 
 class ChangelogSink:
