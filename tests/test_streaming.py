@@ -111,10 +111,10 @@ def _window_rows(spark):
     )
 
 
-def _run_windows(spark, rows, per_batch, job):
-    lake = new_lake(spark, f"t_{job}_{per_batch}")
-    stage_versions(rows, lake.path("versions"))
-    stream = read_versions(spark, lake.path("versions"), rows.schema, per_batch)
+def _run_windows(spark, rows, rows_per_file, job):
+    lake = new_lake(spark, f"t_{job}_{rows_per_file}")
+    stage_versions(rows, lake.path("versions"), rows_per_file)
+    stream = read_versions(spark, lake.path("versions"), rows.schema)
     marks = version_watermarks(version_summary(rows), windows.LATENESS_S)
     counts = getattr(windows, job)(stream, marks)
     keys = ["window_start", "transport", "route"] if job == "route_window_counts" else ["window_start", "cell_x", "cell_y"]
@@ -133,4 +133,4 @@ def test_window_stream_drops_rows_behind_the_watermark(spark):
 def test_windows_do_not_depend_on_versions_per_micro_batch(spark):
     rows = _window_rows(spark)
     for job in ("route_window_counts", "grid_sliding_counts"):
-        assert _run_windows(spark, rows, 1, job) == _run_windows(spark, rows, 10, job)
+        assert _run_windows(spark, rows, 1, job) == _run_windows(spark, rows, 100, job)

@@ -59,13 +59,3 @@ def set_modification_times(spark: SparkSession, files: list[str], start_ms: int,
         p, fs = _fs(spark, f)
         fs.setTimes(p, start_ms + i * step_ms, -1)
 
-
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        f = it.next().getPath()
-        if f.getName().endswith(".parquet"):
-            out.append(f.toString())
-    return out

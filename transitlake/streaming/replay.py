@@ -1,38 +1,48 @@
 """Replay a stored table version by version as a stream.
 
-The table is written with one file per ``batch_id`` and the files are given
-modification times in version order; a file stream that takes one file per
-trigger then delivers one micro-batch per version, oldest first, as the
-table's own appends did.
+The table is written as files that each hold a contiguous run of versions
+(``batch_id``), about ``rows_per_file`` rows each, and the files are given
+modification times in version order.  A file stream takes the oldest files
+first, so versions arrive in order, a few files per micro-batch.
 """
 
 from __future__ import annotations
 
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transitlake.sources.files import list_data_files, set_modification_times
+from transitlake.sources.files import set_modification_times
 
-_BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
+ROWS_PER_FILE = 1_000_000
 
 
-def stage_versions(rows: DataFrame, folder: str) -> list[str]:
-    """Write ``rows`` to ``folder``, one file per ``batch_id``, ordered for replay."""
+def stage_versions(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Write ``rows`` to ``folder`` in files of whole, contiguous version runs, ordered for replay.
+
+    Range partitioning on ``batch_id`` never splits a version and gives each
+    file a contiguous run of versions.
+    """
     spark = rows.sparkSession
-    rows.repartition("batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
-    files = list_data_files(spark, folder)
-    files.sort(key=lambda f: int(_BATCH_DIR.search(f).group(1)))
-    start_ms = int(time.time() * 1000) - 1000 * (len(files) + 1)
-    set_modification_times(spark, files, start_ms)
-    return files
+    files = max(1, -(-rows.count() // rows_per_file))
+    rows.repartitionByRange(files, "batch_id").sortWithinPartitions("batch_id").write.mode(
+        "errorifexists"
+    ).parquet(folder)
+    first = (
+        spark.read.parquet(folder).groupBy(F.input_file_name().alias("file"))
+        .agg(F.min("batch_id").alias("first_version")).collect()
+    )
+    ordered = [r["file"] for r in sorted(first, key=lambda r: r["first_version"])]
+    start_ms = int(time.time() * 1000) - 1000 * (len(ordered) + 1)
+    set_modification_times(spark, ordered, start_ms)
+    return ordered
 
 
-def read_versions(spark: SparkSession, folder: str, schema, versions_per_batch: int = 1) -> DataFrame:
-    """The staged versions as a stream, ``versions_per_batch`` versions per micro-batch."""
+def read_versions(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """The staged versions as a stream, ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", versions_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
