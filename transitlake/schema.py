@@ -86,6 +86,11 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+STORED_REJECT_SCHEMA = T.StructType(
+    REJECT_SCHEMA.fields
+    + [T.StructField("committed_at", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+)
+
 POINT_TYPE = T.StructType(
     [
         T.StructField("x", T.DoubleType()),
