@@ -135,3 +135,30 @@ def trip_trajectories(silver: DataFrame) -> DataFrame:
     return distinct_pts.groupBy("trip_id").agg(
         F.sort_array(F.collect_list(F.struct(*point_cols))).alias("path")
     )
+
+
+def vehicle_daily_utilization(silver: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: first and last sighting, snapshots, observations,
+    standing snapshots and distance covered.
+
+    A snapshot is standing as in the dwell report (speed 0 and no other speed).
+    Both inputs are keyed by vehicle and day, so the final join is co-partitioned.
+    """
+    speed = F.col("speed")
+    rows = (
+        silver.where(F.col("vehicle_number").isNotNull())
+        .withColumn("service_date", utc_date(F.col("timestamp")))
+        .repartition("vehicle_number", "service_date")
+    )
+    per_snapshot = rows.groupBy("vehicle_number", "service_date", "timestamp").agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.count_if(speed == 0) > 0) & (F.count_if(speed.isNotNull() & (speed != 0)) == 0)).alias("standing"),
+    )
+    per_day = per_snapshot.groupBy("vehicle_number", "service_date").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("snapshots"), F.sum("n").alias("observations"),
+        F.count_if("standing").alias("standing_snapshots"),
+    )
+    distance = vehicle_daily_distance(silver).select("vehicle_number", "service_date", "distance_m")
+    out = per_day.join(distance.hint("merge"), ["vehicle_number", "service_date"], "left")
+    return out.withColumn("distance_m", F.coalesce("distance_m", F.lit(0.0)))
