@@ -134,3 +134,35 @@ def test_windows_do_not_depend_on_versions_per_micro_batch(spark):
     rows = _window_rows(spark)
     for job in ("route_window_counts", "grid_sliding_counts"):
         assert _run_windows(spark, rows, 1, job) == _run_windows(spark, rows, 100, job)
+
+
+def test_backfill_twice_gives_the_same_tables(spark, sf001):
+    from transitlake.sources.silver_table import backfill
+
+    lake = new_lake(spark, "t_backfill")
+    bronze = read_table(spark, sf001, "bronze_gps")
+    first_silver, first_rejects = backfill(spark, bronze, lake)
+    a = I.refined_view(spark.table(first_silver)).collect()
+    ra = spark.table(first_rejects).select(*I.REJECT_COLUMNS).collect()
+    second_silver, second_rejects = backfill(spark, bronze, lake)
+    assert (first_silver, first_rejects) == (second_silver, second_rejects)
+    assert sorted(map(tuple, I.refined_view(spark.table(second_silver)).collect())) == sorted(map(tuple, a))
+    assert sorted(map(str, spark.table(second_rejects).select(*I.REJECT_COLUMNS).collect())) == sorted(map(str, ra))
+
+
+def test_drop_table_removes_data_and_is_repeatable(spark, sf001):
+    from transitlake.sources.tables import drop_table
+
+    lake = new_lake(spark, "t_drop")
+    table = lake.table("map_positions")
+    read_table(spark, sf001, "map_positions").write.saveAsTable(table)
+    assert drop_table(spark, table) is True
+    assert drop_table(spark, table) is False
+    try:
+        spark.table(table).count()
+    except Exception:
+        pass
+    else:
+        raise AssertionError("a dropped table must not be readable")
+    read_table(spark, sf001, "map_positions").limit(0).write.saveAsTable(table)
+    assert spark.table(table).count() == 0
