@@ -176,7 +176,9 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
         F.avg("lat").alias("center_lat"),
     ).where(F.col("points") >= min_points)
     point_label = labelled.select("lon", "lat", "label")
-    vehicles = standing.join(point_label, ["lon", "lat"]).groupBy("label").agg(
+    # Distinct (position, vehicle) pairs first, so a position repeated in many rows joins once per vehicle.
+    seen = standing.where(F.col("vehicle_number").isNotNull()).select("lon", "lat", "vehicle_number").distinct()
+    vehicles = seen.join(point_label, ["lon", "lat"]).groupBy("label").agg(
         F.count_distinct("vehicle_number").alias("vehicles")
     )
     out = per_cluster.join(vehicles, "label", "left").select(

@@ -38,13 +38,13 @@ def stale_fixes(silver: DataFrame, older_than_s: int = STALE_AFTER_S) -> DataFra
 
 
 def _fixes(silver: DataFrame) -> DataFrame:
-    """Located rows of known vehicles, partitioned once by vehicle and UTC day.
+    """Located rows of known vehicles with their UTC day.
 
-    The dedup or grouping that follows and the window over a vehicle's day
-    both reuse this partitioning, so the rows are shuffled once.
+    Callers de-duplicate fixes before windowing, so repeated copies fold
+    map-side and the window over a vehicle's day sees distinct fixes only.
     """
     usable = silver.where(has_fix(F.col("longitude"), F.col("latitude")) & F.col("vehicle_number").isNotNull())
-    return usable.withColumn("service_date", utc_date(F.col("timestamp"))).repartition("vehicle_number", "service_date")
+    return usable.withColumn("service_date", utc_date(F.col("timestamp")))
 
 
 def _fix_order() -> Window:
@@ -131,7 +131,7 @@ def trip_trajectories(silver: DataFrame) -> DataFrame:
     """Each trip's ordered path of distinct (timestamp, fix time, position) points."""
     pts = silver.where(has_fix(F.col("longitude"), F.col("latitude")) & F.col("trip_id").isNotNull())
     point_cols = ["timestamp", "measurement_time", "longitude", "latitude"]
-    distinct_pts = pts.select("trip_id", *point_cols).repartition("trip_id").dropDuplicates()
+    distinct_pts = pts.select("trip_id", *point_cols).dropDuplicates()
     return distinct_pts.groupBy("trip_id").agg(
         F.sort_array(F.collect_list(F.struct(*point_cols))).alias("path")
     )
@@ -142,14 +142,10 @@ def vehicle_daily_utilization(silver: DataFrame) -> DataFrame:
     standing snapshots and distance covered.
 
     A snapshot is standing as in the dwell report (speed 0 and no other speed).
-    Both inputs are keyed by vehicle and day, so the final join is co-partitioned.
+    Both inputs are keyed by vehicle and day; the join is a shuffled sort-merge join.
     """
     speed = F.col("speed")
-    rows = (
-        silver.where(F.col("vehicle_number").isNotNull())
-        .withColumn("service_date", utc_date(F.col("timestamp")))
-        .repartition("vehicle_number", "service_date")
-    )
+    rows = silver.where(F.col("vehicle_number").isNotNull()).withColumn("service_date", utc_date(F.col("timestamp")))
     per_snapshot = rows.groupBy("vehicle_number", "service_date", "timestamp").agg(
         F.count(F.lit(1)).alias("n"),
         ((F.count_if(speed == 0) > 0) & (F.count_if(speed.isNotNull() & (speed != 0)) == 0)).alias("standing"),

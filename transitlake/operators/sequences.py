@@ -1,10 +1,11 @@
 """Ordered sequences per vehicle without holding a vehicle's whole history in one task.
 
-Rows are hash-partitioned once by vehicle and UTC day, and each day is cut
-into fragments (pieces of sessions, runs of standing snapshots) with windows
-that never span more than one vehicle-day.  Only the fragments, a few rows
-per vehicle and day, are then ordered per vehicle to join pieces across
-midnight.  Each job shuffles its rows once and its fragments once.
+Rows are first reduced to one row per vehicle and snapshot time, with
+map-side partial aggregation, so repeated copies never crowd one task.  Each
+UTC day is then cut into fragments (pieces of sessions, runs of standing
+snapshots) with windows that never span more than one vehicle-day.  Only the
+fragments, a few rows per vehicle and day, are ordered per vehicle to join
+pieces across midnight.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ def vehicle_activity_sessions(silver: DataFrame, gap_s: int = 1800) -> DataFrame
     context = rows.where(F.unix_seconds("timestamp") >= (F.col(_DAY) + 1) * DAY_S - gap_s).select(
         "vehicle_number", "timestamp", (F.col(_DAY) + 1).alias(_DAY), F.lit(True).alias("_ctx")
     )
-    bucketed = rows.unionByName(context).repartition("vehicle_number", _DAY)
-    per_time = bucketed.groupBy("vehicle_number", _DAY, "timestamp").agg(
+    # Aggregating before any shuffle folds repeated rows map-side, so a vehicle-day
+    # with a huge share of copies still reaches the window as distinct times only.
+    per_time = rows.unionByName(context).groupBy("vehicle_number", _DAY, "timestamp").agg(
         F.count_if(~F.col("_ctx")).alias("n"), F.min("_ctx").alias("_ctx")
     )
     w = Window.partitionBy("vehicle_number", _DAY).orderBy("timestamp")
@@ -74,7 +76,6 @@ def stop_dwell_sessions(silver: DataFrame) -> DataFrame:
     obs = (
         silver.where(F.col("vehicle_number").isNotNull())
         .withColumn(_DAY, _day_of("timestamp"))
-        .repartition("vehicle_number", _DAY)
         .groupBy("vehicle_number", _DAY, "timestamp")
         .agg(
             ((F.count_if(speed == 0) > 0) & (F.count_if(speed.isNotNull() & (speed != 0)) == 0)).alias("standing"),
@@ -130,7 +131,6 @@ def feed_gaps(silver: DataFrame, n: int = 20) -> DataFrame:
     times = (
         silver.select("timestamp").where(F.col("timestamp").isNotNull())
         .withColumn(_DAY, _day_of("timestamp"))
-        .repartition(_DAY)
         .dropDuplicates([_DAY, "timestamp"])
     )
     w = Window.partitionBy(_DAY).orderBy("timestamp")

@@ -74,7 +74,7 @@ def nearest_vehicles(silver: DataFrame, k: int = NEAREST_K, centre: tuple[float,
     lat0, lon0 = centre
     pts = _located(silver).where(F.col("vehicle_number").isNotNull())
     dist = haversine_m(F.lit(lat0), F.lit(lon0), F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    per_vehicle = pts.repartition("timestamp").groupBy("timestamp", "vehicle_number").agg(F.min(dist).alias("distance_m"))
+    per_vehicle = pts.groupBy("timestamp", "vehicle_number").agg(F.min(dist).alias("distance_m"))
     w = Window.partitionBy("timestamp").orderBy(F.col("distance_m"), F.col("vehicle_number"))
     ranked = per_vehicle.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("timestamp", F.col("rank").cast("int").alias("rank"), "vehicle_number", "distance_m")
@@ -123,8 +123,8 @@ def max_abs_latitude(points: DataFrame, lat_col: str = "lat") -> float:
 def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -> DataFrame:
     """Vehicles of the same route and direction within ``distance_m`` in the same snapshot.
 
-    Repeated rows are not removed first: they only repeat candidate pairs,
-    which the per-pair minimum folds together.
+    Points are de-duplicated first (map-side), so re-sent snapshots cannot
+    multiply the candidate pairs of the join.
     """
     group_cols = ["timestamp", "transport", "route", "direction_type"]
     pts = (
@@ -133,6 +133,7 @@ def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -
                & F.col("route").isNotNull() & F.col("direction_type").isNotNull())
         .select(*group_cols, "vehicle_number",
                 F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"))
+        .distinct()
     )
     pairs = close_pairs(pts, group_cols, "vehicle_number", distance_m, max_abs_latitude(pts))
     return pairs.select(
