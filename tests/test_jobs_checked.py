@@ -182,3 +182,46 @@ def test_stop_clusters_by_brute_force(spark):
 def test_late_and_duplicate_messages_run(spark, odd):
     assert messages.late_messages(spark, odd).count() >= 0
     assert messages.duplicate_messages(spark, odd).where("copies < 2").count() == 0
+
+
+def test_fix_times_against_the_time_zone_database(spark, sf001):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from transitlake.operators.movement import fix_timestamps
+    from transitlake.sources.tables import read_table
+
+    city = ZoneInfo("Europe/Vilnius")
+    got = {(r.message_id, r.line_no): r.fix_time for r in fix_timestamps(read_table(spark, sf001, "silver_gps")).collect()}
+    rows = duck(sf001).execute(
+        "SELECT message_id, line_no, timestamp, measurement_time FROM silver_gps WHERE measurement_time IS NOT NULL"
+    ).fetchall()
+    assert set(got) == {(mid, line) for mid, line, _, _ in rows}
+    for mid, line, ts, m in rows:
+        ts = ts.astimezone(dt.timezone.utc)
+        best = None
+        if 0 <= m < 86400:
+            today = ts.astimezone(city).date()
+            for day in (today, today - dt.timedelta(days=1)):
+                for fold in (0, 1):
+                    local = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=m)
+                    t = local.replace(tzinfo=city, fold=fold).astimezone(dt.timezone.utc)
+                    if t.astimezone(city).replace(tzinfo=None) != local:
+                        continue
+                    if ts - dt.timedelta(days=1) <= t <= ts and (best is None or t > best):
+                        best = t
+        want = best.replace(tzinfo=None) if best else None
+        assert got[(mid, line)] == want, (mid, line, ts, m)
+
+
+def test_header_keyed_records_with_repeated_names(spark):
+    from transitlake.operators.refine import header_keyed_records
+
+    # A made-up message whose header repeats a name and names a column "timestamp".
+    text = "a,b,a,timestamp,\n1,2,3,4,5,6\n7\nTimestamp, 01 Jan\n"
+    df = spark.createDataFrame([("m", json.dumps(text))], "message_id string, raw_message string")
+    got = {r.line_no: r.record for r in header_keyed_records(df).collect()}
+    assert got == {
+        0: {"a": "3", "b": "2", "": "5", "timestamp": " 01 Jan"},
+        1: {"a": None, "b": None, "": None, "timestamp": " 01 Jan"},
+    }
