@@ -135,6 +135,15 @@ def make_points_ewkt(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pos.points_as_ewkt(silver(spark, data_dir))
 
 
+MAKE_POINTS_EWKT_SQL = """
+SELECT message_id, line_no,
+       CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+            THEN 'SRID=4326;POINT(' || CAST(CAST(longitude AS DOUBLE) AS DECIMAL(18, 6)) || ' '
+                 || CAST(CAST(latitude AS DOUBLE) AS DECIMAL(18, 6)) || ')' END AS ewkt
+FROM silver_gps
+"""
+
+
 def spatially_clustered_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "clustered_positions")
     Pos.write_spatially_clustered(map_points(spark, data_dir), path)
