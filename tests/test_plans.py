@@ -49,3 +49,17 @@ def test_partitioned_silver_prunes_dates(spark, sf001):
     plan = _plan(one_day)
     assert "PartitionFilters: [isnotnull(service_date" in plan
     assert one_day.count() == written.where(F.to_date("timestamp") == "2026-03-05").count()
+
+
+def test_as_of_read_prunes_version_partitions(spark, sf001):
+    from transitlake.operators.versions import read_as_of
+    from transitlake.sources.silver_table import create_silver_table
+    from transitlake.streaming.lake import new_lake
+
+    lake = new_lake(spark, "t_as_of")
+    table = create_silver_table(spark, lake, read_table(spark, sf001, "silver_gps"))
+    top = spark.table(table).agg(F.max("batch_id")).first()[0]
+    old = read_as_of(spark.table(table), top // 2)
+    assert "PartitionFilters: [isnotnull(batch_id" in _plan(old)
+    assert old.where(F.col("batch_id") > top // 2).count() == 0
+    assert read_as_of(spark.table(table), top).count() == spark.table(table).count()
