@@ -6,6 +6,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pytest
 
 from tests.helpers import duck
 from transitlake.operators.clusters import stop_clusters
@@ -225,3 +226,22 @@ def test_header_keyed_records_with_repeated_names(spark):
         0: {"a": "3", "b": "2", "": "5", "timestamp": " 01 Jan"},
         1: {"a": None, "b": None, "": None, "timestamp": " 01 Jan"},
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_delay_model_beats_or_equals_the_baseline(spark, data_root, folder):
+    from transitlake.operators import forecast as FC
+    from transitlake.session import new_run_dir
+    from transitlake.sources.tables import read_table
+
+    rows = read_table(spark, f"{data_root}/{folder}", "silver_gps")
+    train_rows, test_rows = FC.split_by_time(rows)
+    model = FC.train(train_rows)
+    scored = FC.score(model, test_rows)
+    errors = FC.mean_absolute_errors(scored, model.levels, model.overall).first()
+    assert errors.model_mae <= errors.baseline_mae + 1e-9
+    folder_out = new_run_dir(spark, "t_model")
+    FC.save(model, folder_out)
+    again = FC.score(FC.load(spark, folder_out), test_rows)
+    assert again.select("message_id", "line_no", "predicted_delay").exceptAll(
+        scored.select("message_id", "line_no", "predicted_delay")).count() == 0
