@@ -72,7 +72,9 @@ def test_ewkt_text_rounds_exact_float(spark, sf001):
         assert got[(mid, line)] == want.replace("-0.000000", "0.000000") if want else got[(mid, line)] is None
 
 
-def test_publish_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_round_trip(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = {r.poll_id: r for r in ingest.publish_snapshots(spark, sf001).collect()}
     for poll_id, body, date in duck(sf001).execute("SELECT poll_id, body, http_date FROM feed_responses").fetchall():
         r = got[poll_id]
@@ -80,7 +82,9 @@ def test_publish_round_trip(spark, sf001):
         assert json.loads(bytes(r.value).decode("utf-8")) == f"{body}\nTimestamp,{date or 'None'}\n"
 
 
-def test_consumer_records_follow_the_header(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_consumer_records_follow_the_header(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = {(r.message_id, r.line_no): r.record for r in ingest.consumer_records(spark, sf001).collect()}
     want = {}
     for topic, part, off, value in duck(sf001).execute(
