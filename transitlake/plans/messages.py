@@ -12,24 +12,29 @@ from transitlake.sources.tables import read_table
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records, as a batch."""
     use_utc(spark)
     return read_table(spark, data_dir, "feed_messages")
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed bronze messages, as a batch."""
     use_utc(spark)
     return read_table(spark, data_dir, "bronze_gps")
 
 
 def snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's snapshot time from its trailer and how long it took to reach the topic."""
     return Msg.snapshot_times(feed_messages(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose snapshot is older than one delivered earlier in the same partition."""
     return Msg.late_messages(feed_messages(spark, data_dir))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots published more than once: byte-identical values within a partition."""
     return Msg.duplicate_messages(feed_messages(spark, data_dir))
 
 
@@ -42,6 +47,7 @@ GROUP BY topic, "partition", value HAVING count(*) > 1
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose header line is not the feed's expected header, such as renamed columns or error pages."""
     return Msg.header_drift(feed_messages(spark, data_dir))
 
 
@@ -56,6 +62,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines and affected messages per reason, to watch feed health."""
     rejects = R.silver_rejects(bronze(spark, data_dir))
     return rejects.groupBy("reason").agg(
         F.count_distinct("message_id").alias("messages"), F.count(F.lit(1)).alias("lines")

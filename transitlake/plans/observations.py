@@ -11,11 +11,13 @@ from transitlake.sources.tables import read_table
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver observations, as a batch, with the session zone pinned to UTC."""
     use_utc(spark)
     return read_table(spark, data_dir, "silver_gps")
 
 
 def fleet_size_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles in service and lines per snapshot and transport mode."""
     return O.fleet_size_per_snapshot(silver(spark, data_dir))
 
 
@@ -26,6 +28,7 @@ FROM silver_gps GROUP BY timestamp, transport
 
 
 def route_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly observations, vehicles, mean speed and mean delay per route."""
     return O.route_hourly_stats(silver(spark, data_dir))
 
 
@@ -37,6 +40,7 @@ FROM silver_gps GROUP BY ALL
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of observations running on time per route and local service day."""
     return O.on_time_performance(silver(spark, data_dir))
 
 
@@ -50,6 +54,7 @@ FROM silver_gps WHERE delay_seconds IS NOT NULL GROUP BY ALL
 
 
 def top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten routes with the highest mean delay over the whole history."""
     return O.top_delayed_routes(silver(spark, data_dir))
 
 
@@ -65,6 +70,7 @@ QUALIFY rank <= 10
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported speeds in 5 km/h bins per transport mode."""
     return O.speed_histogram(silver(spark, data_dir))
 
 
@@ -75,6 +81,7 @@ FROM silver_gps WHERE speed IS NOT NULL GROUP BY ALL
 
 
 def speeding_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations reporting a speed above 50 km/h."""
     return O.speeding_events(silver(spark, data_dir))
 
 
@@ -85,6 +92,7 @@ FROM silver_gps WHERE speed > 50
 
 
 def headway_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, range and deviation of the reported gaps to the vehicle ahead, per route."""
     return O.headway_stats(silver(spark, data_dir))
 
 
@@ -97,6 +105,7 @@ FROM silver_gps WHERE interval_before IS NOT NULL GROUP BY ALL
 
 
 def transport_route_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and vehicles per route, per transport mode and in total."""
     return O.transport_route_rollup(silver(spark, data_dir))
 
 
@@ -108,6 +117,7 @@ FROM silver_gps GROUP BY ROLLUP (transport, route)
 
 
 def destination_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination texts each route direction shows, with counts, to check the text repair."""
     return O.destination_names(silver(spark, data_dir))
 
 
@@ -118,6 +128,7 @@ FROM silver_gps GROUP BY ALL
 
 
 def route_service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last observation and vehicles per route and local service day."""
     return O.route_service_span(silver(spark, data_dir))
 
 
@@ -129,6 +140,7 @@ FROM silver_gps GROUP BY ALL
 
 
 def global_speed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of all reported speeds, a distributed-aggregate check."""
     return O.global_speed_sum(silver(spark, data_dir))
 
 
@@ -138,6 +150,7 @@ SELECT CAST(sum(speed) AS BIGINT) AS total_speed, count(*) AS rows, count(speed)
 
 
 def preview_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten silver rows in a repeatable order, the smoke query."""
     return O.preview(silver(spark, data_dir))
 
 
@@ -152,6 +165,7 @@ LIMIT 10
 
 
 def dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver without repeated observations from re-sent snapshots or duplicated lines."""
     return O.dedup_observations(silver(spark, data_dir))
 
 
@@ -164,6 +178,7 @@ FROM silver_gps
 
 
 def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refined message: rows and the kinds of missing or suspicious values."""
     return O.snapshot_quality(silver(spark, data_dir))
 
 
@@ -185,6 +200,7 @@ FROM d GROUP BY message_id
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver version: rows and how long they took from snapshot to commit."""
     return O.ingest_latency(silver(spark, data_dir))
 
 
@@ -198,6 +214,7 @@ FROM silver_gps GROUP BY batch_id
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty longest gaps between consecutive snapshots, to spot outages."""
     return S.feed_gaps(silver(spark, data_dir))
 
 
@@ -212,6 +229,7 @@ QUALIFY rank <= 20
 
 
 def vehicle_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's activity sessions, split by 30 minutes without an observation."""
     return S.vehicle_activity_sessions(silver(spark, data_dir))
 
 
@@ -229,6 +247,7 @@ FROM g GROUP BY vehicle_number, sid
 
 
 def stop_dwell_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a vehicle stood still across consecutive snapshots."""
     return S.stop_dwell_sessions(silver(spark, data_dir))
 
 

@@ -13,11 +13,13 @@ from transitlake.sources.tables import read_table
 
 
 def map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map database's point table, as a batch."""
     use_utc(spark)
     return read_table(spark, data_dir, "map_positions")
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored map point with its vehicle, time and plain x/y coordinates."""
     return Pos.map_points(map_positions(spark, data_dir))
 
 
@@ -55,6 +57,7 @@ def points_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_position_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's most recent map point, the state a live map shows."""
     return Pos.latest_position_per_vehicle(map_points(spark, data_dir))
 
 
@@ -67,6 +70,7 @@ FROM map_positions GROUP BY vehicle_id
 
 
 def positions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map table without points inserted twice, keeping the first insert."""
     return Pos.positions_dedup(map_positions(spark, data_dir))
 
 
@@ -77,6 +81,7 @@ FROM map_positions GROUP BY vehicle_id, timestamp, speed, route_id, azimuth, geo
 
 
 def vehicles_missing_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles seen in the refined feed but not on the map, and the reverse."""
     return Pos.vehicles_missing_from_map(silver(spark, data_dir), map_positions(spark, data_dir))
 
 
@@ -112,6 +117,7 @@ FROM silver_gps
 
 
 def check_position_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions built from silver that break NOT NULL or primary-key rules."""
     return Pos.check_position_constraints(Pos.build_positions(silver(spark, data_dir)))
 
 
@@ -132,6 +138,7 @@ UNION ALL SELECT id, 'duplicate_id', n FROM k WHERE n > 1
 
 
 def make_points_ewkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation's position as EWKT text for the spatial database."""
     return Pos.points_as_ewkt(silver(spark, data_dir))
 
 
@@ -145,6 +152,7 @@ FROM silver_gps
 
 
 def spatially_clustered_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map points stored laid out by grid cell, read back with their cells."""
     path = new_run_dir(spark, "clustered_positions")
     Pos.write_spatially_clustered(map_points(spark, data_dir), path)
     return spark.read.parquet(path).select("id", "vehicle_id", "timestamp", "x", "y", "cell_x", "cell_y")

@@ -16,6 +16,7 @@ _HAVERSINE = """2 * 6371008.8 * asin(sqrt((
 
 
 def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and vehicles per 0.01-degree grid cell and UTC hour."""
     return G.grid_density(silver(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ GROUP BY ALL
 
 
 def speed_by_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reported speed per grid cell over all time, a congestion map."""
     return G.speed_by_grid(silver(spark, data_dir))
 
 
@@ -45,6 +47,7 @@ GROUP BY ALL
 
 
 def off_map_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with a missing, zero or out-of-region position."""
     return G.off_map_observations(silver(spark, data_dir))
 
 
@@ -59,6 +62,7 @@ WHERE longitude IS NULL OR latitude IS NULL
 
 
 def nearest_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, the five vehicles nearest to the city centre."""
     return G.nearest_vehicles(silver(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ FROM d QUALIFY rank <= 5
 
 
 def bunching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of the same route and direction within 150 m in the same snapshot."""
     return G.bunching_pairs(silver(spark, data_dir))
 
 
@@ -99,6 +104,7 @@ HAVING min(""" + _HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon
 
 
 def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop locations as clusters of standing positions linked within 25 m."""
     return C.stop_clusters(silver(spark, data_dir))
 
 

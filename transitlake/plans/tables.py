@@ -21,6 +21,7 @@ FROM gps_data GROUP BY transport, route
 
 
 def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table's versions with commit time and rows added."""
     return V.list_snapshots(silver(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ SELECT batch_id, max(committed_at) AS committed_at, count(*) AS added_rows FROM
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table's versions in order, each with its parent."""
     return V.table_history(silver(spark, data_dir))
 
 
@@ -40,6 +42,7 @@ FROM (SELECT batch_id, max(committed_at) AS committed_at FROM silver_gps GROUP B
 
 
 def read_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table as it was right after version 1440 was committed."""
     return V.read_as_of(silver(spark, data_dir), AS_OF_VERSION)
 
 
@@ -65,6 +68,7 @@ def run_sql(spark: SparkSession, silver_rows: DataFrame, statement: str, args: d
 
 
 def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:
+    """A user's SQL statement over silver registered as the view gps_data."""
     return run_sql(spark, silver(spark, data_dir), statement)
 
 
