@@ -153,3 +153,24 @@ SELECT message_id, regexp_split_to_array(text, '\\r?\\n')[1] AS header FROM m
 WHERE text IS NOT NULL
   AND regexp_split_to_array(text, '\\r?\\n')[1] <> 'Transportas,Marsrutas,ReisoID,MasinosNumeris,Ilguma,Platuma,Greitis,Azimutas,ReisoPradziaMinutemis,NuokrypisSekundemis,MatavimoLaikas,MasinosTipas,KryptiesTipas,KryptiesPavadinimas,ReisoIdGTFS,IntervalasPries,IntervalasPaskui,'
 """.format(records=_RECORDS)
+
+CONSUMER_RECORDS_SQL = """
+WITH r AS ({records}),
+m AS (SELECT message_id, CASE WHEN starts_with(raw_message, '"')
+                              THEN CASE WHEN json_valid(raw_message) THEN json_extract_string(raw_message, '$') END
+                              ELSE raw_message END AS text
+      FROM r WHERE raw_message IS NOT NULL),
+l AS (SELECT message_id, list_filter(regexp_split_to_array(text, '\\r?\\n'), lambda x: regexp_matches(x, '\\S')) AS lines
+      FROM m WHERE text IS NOT NULL),
+h AS (SELECT message_id, lines, string_split(lines[1], ',') AS header,
+             string_split(lines[-1], ',')[-1] AS stamp
+      FROM l WHERE len(lines) >= 3),
+k AS (SELECT *, list_filter(range(1, len(header) + 1),
+                            lambda i: NOT list_contains(header[i + 1:], header[i]) AND header[i] <> 'timestamp') AS keep
+      FROM h),
+v AS (SELECT message_id, header, stamp, keep, unnest(range(0, len(lines) - 2)) AS line_no, lines FROM k)
+SELECT message_id, CAST(line_no AS INTEGER) AS line_no,
+       map(list_transform(keep, lambda i: header[i]) || ['timestamp'],
+           list_transform(keep, lambda i: string_split(lines[line_no + 2], ',')[i]) || [stamp]) AS record
+FROM v
+""".format(records=_RECORDS)
