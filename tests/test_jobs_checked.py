@@ -249,3 +249,23 @@ def test_delay_model_beats_or_equals_the_baseline(spark, data_root, folder):
     again = FC.score(FC.load(spark, folder_out), test_rows)
     assert again.select("message_id", "line_no", "predicted_delay").exceptAll(
         scored.select("message_id", "line_no", "predicted_delay")).count() == 0
+
+
+def test_route_shapes_follow_their_routes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from transitlake.plans import spatial
+
+    shapes = spatial.route_shape_inference(spark, sf001)
+    rows = shapes.collect()
+    assert rows and all(r.vertices == len(r.path) and r.length_m > 0 for r in rows if r.vertices > 1)
+    for r in rows:
+        assert [v.seq for v in r.path] == list(range(1, len(r.path) + 1))
+        assert all(v.support >= 3 for v in r.path)
+    # Every vertex is the mean of observations of its own route direction within about 50 m.
+    vertices = shapes.select("transport", "route", "direction_type", F.explode("path").alias("v"))
+    located = spark.read.parquet(f"{sf001}/silver_gps.parquet").where("longitude <> 0 AND latitude <> 0")
+    near = vertices.join(located, ["transport", "route", "direction_type"]).where(
+        (F.abs(F.col("v.lon") - F.col("longitude")) < 0.0015) & (F.abs(F.col("v.lat") - F.col("latitude")) < 0.0008)
+    ).select("transport", "route", "direction_type", "v.seq").distinct().count()
+    assert near == vertices.count()
