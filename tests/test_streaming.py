@@ -166,3 +166,34 @@ def test_drop_table_removes_data_and_is_repeatable(spark, sf001):
         raise AssertionError("a dropped table must not be readable")
     read_table(spark, sf001, "map_positions").limit(0).write.saveAsTable(table)
     assert spark.table(table).count() == 0
+
+
+def test_map_refresh_restart_adds_nothing(spark, sf001):
+    from transitlake.schema import BRONZE_SCHEMA
+    from transitlake.sources.files import stream_parquet
+    from transitlake.streaming.maps import refresh_map_points
+
+    lake = new_lake(spark, "t_map")
+    for _ in range(2):
+        bronze = stream_parquet(spark, table_path(sf001, "bronze_gps"), BRONZE_SCHEMA)
+        refresh_map_points(bronze, lake.path("points"), lake.checkpoint("points"), CAUGHT_UP).awaitTermination()
+    points = spark.read.parquet(lake.path("points"))
+    assert points.count() == points.select("message_id", "line_no").distinct().count() > 0
+
+
+def test_vehicle_state_replay_changes_nothing(spark, sf001):
+    from transitlake.streaming.state import StateMerger, current_state
+
+    lake = new_lake(spark, "t_state")
+    rows = read_table(spark, sf001, "silver_gps")
+    top = rows.agg(F.max("batch_id")).first()[0]
+    early, late = rows.where(F.col("batch_id") < top // 2), rows.where(F.col("batch_id") >= top // 2)
+    merge = StateMerger(lake.path("state"))
+    merge(early, 0)
+    merge(late, 1)
+    once = sorted(map(tuple, current_state(spark, lake.path("state")).collect()))
+    merge(late, 1)
+    assert sorted(map(tuple, current_state(spark, lake.path("state")).collect())) == once
+    # Late rows arriving after newer ones change nothing either.
+    merge(early, 2)
+    assert sorted(map(tuple, current_state(spark, lake.path("state")).collect())) == once
