@@ -112,7 +112,8 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> str:
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(folder)
-    schema = spark.read.parquet(folder).schema
+    # Column types come from the rows, not from partition folder names read back.
+    schema = rows.schema
     ordered = T.StructType([f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts])
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     ensure_table(spark, table, ordered, folder, partitioned_by=parts or None)
