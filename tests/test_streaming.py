@@ -197,3 +197,26 @@ def test_vehicle_state_replay_changes_nothing(spark, sf001):
     # Late rows arriving after newer ones change nothing either.
     merge(early, 2)
     assert sorted(map(tuple, current_state(spark, lake.path("state")).collect())) == once
+
+
+def test_live_windows_from_the_versions_table_equal_the_replay(spark, sf001):
+    from transitlake.sources.tables import read_table_stream
+
+    lake = new_lake(spark, "t_live")
+    source = table_path(sf001, "feed_messages")
+    I.run_ingest(spark, read_messages(spark, source, start="earliest", max_per_trigger=2), lake, CAUGHT_UP)
+    stored = spark.table(lake.table("silver"))
+
+    live = windows.route_window_counts(read_table_stream(spark, lake.table("silver"), max_files=1),
+                                       windows.lake_watermarks(spark, lake.table("versions")))
+    windows.run_update_query(live, lake.path("live_log"), lake.checkpoint("live"), CAUGHT_UP).awaitTermination()
+    keys = ["window_start", "transport", "route"]
+    got = windows.current_values(spark, lake.path("live_log"), keys)
+
+    stage_versions(stored, lake.path("replay"), 1000)
+    marks = version_watermarks(version_summary(stored), windows.LATENESS_S)
+    replay = windows.route_window_counts(read_versions(spark, lake.path("replay"), stored.schema), marks)
+    windows.run_update_query(replay, lake.path("replay_log"), lake.checkpoint("replay"), CAUGHT_UP).awaitTermination()
+    want = windows.current_values(spark, lake.path("replay_log"), keys)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
