@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from transitlake.operators import messages as Msg
 from transitlake.operators import refine as R
 from transitlake.session import use_utc
-from transitlake.sources.tables import read_table
+from transitlake.sources.tables import read_table, table_path
+from transitlake.sources.topic import read_messages_batch
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records, as a batch."""
     use_utc(spark)
-    return read_table(spark, data_dir, "feed_messages")
+    return read_messages_batch(spark, table_path(data_dir, "feed_messages"))
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
