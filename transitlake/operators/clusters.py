@@ -133,6 +133,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_points: int = MIN_POINTS) -> DataFrame:
     """Clusters of standing positions linked within ``distance_m``, with at least ``min_points`` points."""
+    shared_dir(silver.sparkSession)
     standing = silver.where((F.col("speed") == 0) & has_fix(F.col("longitude"), F.col("latitude"))).select(
         F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"), "vehicle_number"
     )
