@@ -137,8 +137,10 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
     standing = silver.where((F.col("speed") == 0) & has_fix(F.col("longitude"), F.col("latitude"))).select(
         F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"), "vehicle_number"
     )
-    points = standing.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("observations"))
-    bounds = points.agg(F.min(F.abs("lat")), F.max(F.abs("lat"))).first()
+    # One pass over the rows: observations per position and vehicle, folded map-side.
+    seen = standing.groupBy("lon", "lat", "vehicle_number").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    points = seen.groupBy("lon", "lat").agg(F.sum("n").alias("observations"))
+    bounds = seen.agg(F.min(F.abs("lat")), F.max(F.abs("lat"))).first()
     if bounds[0] is None:
         return _empty_clusters(silver)
     dlat, dlon = cell_sides(distance_m, float(bounds[0]))
@@ -177,8 +179,7 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
         F.avg("lat").alias("center_lat"),
     ).where(F.col("points") >= min_points)
     point_label = labelled.select("lon", "lat", "label")
-    # Distinct (position, vehicle) pairs first, so a position repeated in many rows joins once per vehicle.
-    seen = standing.where(F.col("vehicle_number").isNotNull()).select("lon", "lat", "vehicle_number").distinct()
+    # One row per (position, vehicle), so a position repeated in many rows joins once per vehicle.
     vehicles = seen.join(point_label, ["lon", "lat"]).groupBy("label").agg(
         F.count_distinct("vehicle_number").alias("vehicles")
     )
