@@ -33,7 +33,7 @@ def _shingles(words: str, length: int) -> Column:
 
 def _simhash(words: str) -> Column:
     """Each bit as most of the words' hashes have it."""
-    votes = f"aggregate(h, 0, (n, x) -> n + bit_get(x, b))"
+    votes = "aggregate(h, 0, (n, x) -> n + bit_get(x, b))"
     whole = f"aggregate(sequence(0, 63), 0L, (f, b) -> f | if(2 * {votes} > size(h), shiftleft(1L, b), 0L))"
     return F.expr(f"transform(array(transform({words}, w -> xxhash64(w))), h -> {whole})[0]")
 
@@ -52,8 +52,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, length: int =
 
     ``benchmark`` has (item_id, text).  Similarity is the weighted shared part
     of the shingles of ``length`` words of the item and the window.  Items of
-    fewer words have no shingle and match nothing, and so do null texts.  A
-    row appears once for each document, item and place.
+    fewer words have no shingle and match nothing, and neither do null texts or
+    rows without a doc_id.  A row appears once for each document, item and place.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn("hashes", _shingles("words", length)).where(F.size("hashes") > 0)
     items = stored(items.select("item_id", F.size("words").alias("n"), "hashes", _simhash("words").alias("simhash")), "items")

@@ -20,6 +20,7 @@ from transitlake.llm.storage import stored
 
 WEIGHTS, SHARE, MOST_TIMES = (5, 2, 1), 1.5, 2
 BLOCK = 50_000
+LAST = 12
 _EVEN = 1e-9
 
 
@@ -70,15 +71,22 @@ def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
 
 
 def landing(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, wanted: float) -> None:
-    """Settle what the flight left, then exchange documents while that brings the words nearer to ``wanted``."""
+    """Settle what the flight left, then exchange documents while that brings the words nearer to ``wanted``.
+
+    For the LAST smallest documents with words every choice is tried.
+    """
     rest = np.flatnonzero((chance > 0) & (chance < 1))
     chance[rest] = random.random(len(rest)) < chance[rest]
     off = wanted - float(chance @ size)
-    for i in np.argsort(-size, kind="stable"):
+    by_size = np.argsort(-size, kind="stable")
+    for i in by_size:
         change = float(size[i]) * (1 - 2 * chance[i])
         if change and abs(off - change) < abs(off):
             chance[i] = 1 - chance[i]
             off -= change
+    last = by_size[size[by_size] > 0][-LAST:]
+    choices = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
+    chance[last] = choices[np.argmin(np.abs(off + chance[last] @ size[last] - choices @ size[last]))]
 
 
 def _settled(seed: int):

@@ -99,6 +99,8 @@ def fit_grader(documents: DataFrame, ratings: DataFrame) -> Grader:
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(FIT_ROWS)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(rated), "doc_id")
     row = texts.repartition(1).sortWithinPartitions("doc_id", "grade").select("text", "grade").mapInArrow(_fit, "weights binary, thresholds array<double>").first()
+    if row is None:
+        return Grader(np.zeros(FEATURES, np.float32), np.zeros(1))
     return Grader(np.frombuffer(row["weights"], np.float32), np.array(row["thresholds"]))
 
 

@@ -2,7 +2,8 @@
 
 Every run of three lines is hashed.  A window that stood earlier, in a document
 with a smaller doc_id or further up, is a repetition; the lines that repeated
-windows cover are removed.
+windows cover are removed.  Of one line repeated many times in a row the first
+stays.
 """
 
 from __future__ import annotations
