@@ -202,9 +202,7 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     else:
         smallest = links.groupBy("a").agg(F.min("b").alias("component"))
         roots = links.join(smallest, "a").groupBy(F.col("b").alias("id")).agg(F.min("component").alias("component"))
-    found = distinct.select("digest", F.col("doc_id").alias("id")).join(roots, "id").select("digest", "component")
+    found = distinct.select("digest", F.col("doc_id").alias("id")).join(roots, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     whole = described.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
-    folded = distinct.select("digest", F.col("doc_id").alias("first_id"))
-    whole = whole.join(folded, "digest", "left")
-    component = F.when(F.col("doc_id").isNull(), None).otherwise(F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "first_id")))
+    component = F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component")))
     return whole.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
