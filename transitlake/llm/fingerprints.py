@@ -31,11 +31,15 @@ def fingerprint(shingles: np.ndarray) -> str:
     return f"{whole} {packed.hex(' ', HASH_BYTES)}" if packed else whole
 
 
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text, as ``with_fingerprint`` adds it."""
+    return pa.array([fingerprint(s) for s in shingle_sets(texts, WORDS)], pa.string())
+
+
 def _added(column: str, into: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def add(batches):
         for batch in batches:
-            prints = pa.array([fingerprint(s) for s in shingle_sets(batch.column(column), WORDS)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, prints], names=[*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, fingerprints(batch.column(column))], names=[*batch.schema.names, into])
 
     return add
 
