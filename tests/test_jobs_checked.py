@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import duck
 from transitlake.operators.clusters import stop_clusters
@@ -269,3 +270,32 @@ def test_route_shapes_follow_their_routes(spark, sf001):
         (F.abs(F.col("v.lon") - F.col("longitude")) < 0.0015) & (F.abs(F.col("v.lat") - F.col("latitude")) < 0.0008)
     ).select("transport", "route", "direction_type", "v.seq").distinct().count()
     assert near == vertices.count()
+
+
+def test_sample_does_not_depend_on_splits(spark, sf001):
+    from transitlake.operators.sketches import sample_observations
+
+    silver = spark.read.parquet(f"{sf001}/silver_gps.parquet")
+    few, many = (sorted(map(str, sample_observations(silver.repartition(n)).collect())) for n in (2, 6))
+    rows = silver.count()
+    assert few == many and abs(len(few) - 0.01 * rows) <= 4 * (0.0099 * rows) ** 0.5 + 1
+
+
+def test_one_row_near_the_pole_changes_no_other_result(spark, sf001):
+    from transitlake.operators.shapes import route_shapes
+    from transitlake.operators.spatial import bunching_pairs
+
+    silver = spark.read.parquet(f"{sf001}/silver_gps.parquet")
+    polar = silver.limit(1).withColumns({"latitude": F.lit(89.9).cast("float"), "route": F.lit("pole"), "vehicle_number": F.lit(1)})
+    for job in (bunching_pairs, route_shapes):
+        plain, more = (sorted(map(str, job(rows).where("route != 'pole'").collect())) for rows in (silver, silver.unionByName(polar)))
+        assert plain == more
+
+
+def test_malformed_payloads_are_rejected_once(spark):
+    from transitlake.operators.refine import reject_rows, classify_lines, message_lines
+
+    # Made-up payloads that only look like JSON strings.
+    rows = [("a", '"a" "b"'), ("b", '"Transportas,\\nTimestamp,Mon, 02 Mar 2026 08:00:00 GMT" junk "')]
+    bronze = spark.createDataFrame(rows, "message_id string, raw_message string")
+    assert sorted((r.message_id, r.reason) for r in reject_rows(classify_lines(message_lines(bronze), "repair")).collect()) == [("a", "bad_payload"), ("b", "bad_payload")]

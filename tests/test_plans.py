@@ -17,7 +17,7 @@ def test_refinement_runs_without_python_or_shuffle(spark, sf001):
         plan = _plan(df)
         assert "Exchange" not in plan
         assert "Python" not in plan and "ArrowEval" not in plan
-        assert plan.count("get_json_object") == 1
+        assert plan.count("from_json") == 1
 
 
 def test_as_of_read_pushes_the_version_filter(spark, sf001):

@@ -220,3 +220,43 @@ def test_live_windows_from_the_versions_table_equal_the_replay(spark, sf001):
     want = windows.current_values(spark, lake.path("replay_log"), keys)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_goes_on_after_other_writers(spark):
+    """Backfill, batch insert and schema changes between two runs of the ingest lose and repeat nothing."""
+    from transitlake.operators.refine import refine_silver
+    from transitlake.sources import silver_table as ST
+    from transitlake.sources.tables import add_column, drop_column
+
+    changes = {
+        "backfill": lambda lake: ST.backfill(spark, spark.read.parquet(lake.path("bronze")), lake),
+        "insert": lambda lake: ST.append_version(spark, lake.table("silver"), refine_silver(
+            spark.createDataFrame([("other-0-1", _message(5).decode())], "message_id string, raw_message string"))),
+        "add": lambda lake: add_column(spark, lake.table("silver"), "vehicle_id", "int", fill=F.col("vehicle_number")),
+        "drop": lambda lake: drop_column(spark, lake.table("silver"), "azimuth"),
+    }
+    t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
+    for name, change in changes.items():
+        lake = new_lake(spark, f"t_{name}")
+        topic = lake.path("topic")
+        for run in range(3):
+            row = (None, _message(run), "gps_feed", 0, run, t0 + dt.timedelta(minutes=run), 0)
+            _records(spark, [row]).write.mode("append").parquet(topic)
+            I.run_ingest(spark, read_messages(spark, topic, start="earliest"), lake, CAUGHT_UP)
+            if run == 0:
+                change(lake)
+                spark.catalog.refreshTable(lake.table("silver"))
+        spark.catalog.refreshTable(lake.table("silver"))
+        ids = [r.message_id for r in spark.table(lake.table("silver")).select("message_id").collect()]
+        assert sorted(ids) == sorted([f"gps_feed-0-{i}" for i in range(3)] + ["other-0-1"] * (name == "insert")), name
+
+
+def test_partition_far_behind_keeps_its_records(spark):
+    lake = new_lake(spark, "t_behind")
+    t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
+    for run in range(2):
+        rows = [(None, _message(10 * run + p), "gps_feed", p, run, t0 - dt.timedelta(hours=p) + dt.timedelta(minutes=run), 0) for p in (0, 1)]
+        _records(spark, rows).coalesce(1).write.mode("append").parquet(lake.path("topic"))
+        drop_resent(read_messages(spark, lake.path("topic"), start="earliest")).writeStream.format("parquet").option(
+            "checkpointLocation", lake.checkpoint("d")).option("path", lake.path("out")).trigger(**CAUGHT_UP).start().awaitTermination()
+    assert spark.read.parquet(lake.path("out")).count() == 4

@@ -109,3 +109,14 @@ def lon_reach_deg(distance_m: float, max_abs_lat_deg: float) -> float:
 def lat_reach_deg(distance_m: float) -> float:
     """Latitude span that any two points within ``distance_m`` stay inside."""
     return math.degrees(distance_m / EARTH_RADIUS_M)
+
+
+def lon_cell_deg(distance_m: float, row: Column, row_height_deg: float) -> Column:
+    """Longitude width of the grid cells of a latitude row, from that row's own latitudes.
+
+    Wide enough for points of this row and the next ones on either side that lie
+    within ``distance_m``.
+    """
+    highest = F.least((F.abs(row) + 2) * row_height_deg, F.lit(89.9))
+    reach = F.lit(math.sin(distance_m / (2 * EARTH_RADIUS_M))) / F.cos(F.radians(highest))
+    return F.degrees(2 * F.asin(F.least(reach, F.lit(1.0))))

@@ -106,7 +106,7 @@ def _linked(distance_m: float, block: int = 2_000_000):
     return run
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label``: the smallest node id of each node's component.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst``.  Each round sends every
@@ -118,7 +118,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
         jump = best.alias("n").join(best.alias("l"), F.col("n.label") == F.col("l.node"), "left").select(
@@ -128,7 +128,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jump
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_points: int = MIN_POINTS) -> DataFrame:

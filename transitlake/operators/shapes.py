@@ -13,20 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.geo import has_fix, haversine_m, lat_reach_deg, lon_reach_deg
+from transitlake.functions.geo import has_fix, haversine_m, lat_reach_deg, lon_cell_deg
 from transitlake.functions.localtime import DAY_S
 
 VERTEX_SPACING_M = 50.0
-MIN_SUPPORT = 3
-MAX_TRIP_S = 4 * 3600
+# Cells with less than this share of the observations of the route's typical cell are stray fixes.
+MIN_SHARE = 0.2
 ROUTE_KEYS = ["transport", "route", "direction_type"]
 
 
-def trip_progress(silver: DataFrame, max_trip_s: int = MAX_TRIP_S) -> DataFrame:
+def trip_progress(silver: DataFrame) -> DataFrame:
     """Located observations with ``progress``: seconds from their trip's start to their fix.
 
     Both times are local seconds of the day, so a trip crossing midnight is
-    taken modulo a day; longer than ``max_trip_s`` is treated as bad data.
+    taken modulo a day.
     """
     rows = silver.where(
         has_fix(F.col("longitude"), F.col("latitude"))
@@ -36,23 +36,24 @@ def trip_progress(silver: DataFrame, max_trip_s: int = MAX_TRIP_S) -> DataFrame:
     return rows.select(
         *ROUTE_KEYS, F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"),
         progress.cast("double").alias("progress"),
-    ).where(F.col("progress").isNotNull() & (F.col("progress") <= max_trip_s))
+    ).where(F.col("progress").isNotNull())
 
 
-def route_shapes(silver: DataFrame, spacing_m: float = VERTEX_SPACING_M, min_support: int = MIN_SUPPORT,
-                 max_abs_lat: float = 60.0) -> DataFrame:
+def route_shapes(silver: DataFrame, spacing_m: float = VERTEX_SPACING_M, min_share: float = MIN_SHARE) -> DataFrame:
     """One ordered path per route direction, with its vertex count and length."""
     dlat = lat_reach_deg(spacing_m)
-    dlon = lon_reach_deg(spacing_m, max_abs_lat)
+    row = F.floor(F.col("lat") / dlat)
     pts = trip_progress(silver)
     cells = pts.groupBy(
-        *ROUTE_KEYS, F.floor(F.col("lon") / dlon).alias("cx"), F.floor(F.col("lat") / dlat).alias("cy")
+        *ROUTE_KEYS, F.floor(F.col("lon") / lon_cell_deg(spacing_m, row, dlat)).alias("cx"), row.alias("cy")
     ).agg(
         F.count(F.lit(1)).alias("support"),
         F.avg("lon").alias("lon"),
         F.avg("lat").alias("lat"),
         F.percentile_approx("progress", 0.5, 1000).alias("progress"),
-    ).where(F.col("support") >= min_support)
+    )
+    typical = cells.groupBy(*ROUTE_KEYS).agg(F.percentile_approx("support", 0.5, 10_000).alias("typical"))
+    cells = cells.join(typical, ROUTE_KEYS).where(F.col("support") >= min_share * F.col("typical")).drop("typical")
     order = Window.partitionBy(*ROUTE_KEYS).orderBy("progress", "cx", "cy")
     vertices = cells.withColumn("seq", F.row_number().over(order)).withColumn(
         "step_m", haversine_m(F.lag("lat").over(order), F.lag("lon").over(order), F.col("lat"), F.col("lon"))

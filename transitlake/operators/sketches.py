@@ -8,7 +8,7 @@ aggregation; a sample is a per-row Bernoulli draw with no shuffle at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.localtime import utc_date
@@ -59,10 +59,21 @@ def heavy_hitter_routes(silver: DataFrame, min_share: float = HEAVY_SHARE) -> Da
     return with_share.where(F.col("share") >= min_share).select("transport", "route", "observations", "share")
 
 
+# Copies of one line that are drawn apart; further copies share these draws.
+_COPIES = 8
+
+
 def sample_observations(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each row kept independently with probability ``fraction``.
+    """A Bernoulli sample: each row kept with probability ``fraction``.
 
-    The draw is seeded per input split, so the same seed over the same input
-    gives the same sample.
+    The draw is a hash of the seed, the message, the line and the number of the
+    copy, so the same rows give the same sample however they are split.  Only
+    lines of which some copy may be kept are numbered.
     """
-    return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+    def drawn(copy: Column) -> Column:
+        return F.xxhash64(F.lit(seed), "message_id", "line_no", copy) / 2.0**64 + 0.5 < fraction
+
+    likely = silver.where(F.exists(F.sequence(F.lit(0), F.lit(_COPIES - 1)), drawn))
+    line = Window.partitionBy("message_id", "line_no").orderBy(F.xxhash64(*silver.columns))
+    numbered = likely.withColumn("_copy", F.row_number().over(line) % _COPIES)
+    return numbered.where(drawn(F.col("_copy"))).drop("_copy")

@@ -20,7 +20,7 @@ from transitlake.functions.geo import (
     haversine_m,
     in_box,
     lat_reach_deg,
-    lon_reach_deg,
+    lon_cell_deg,
 )
 from transitlake.functions.localtime import utc_hour
 
@@ -80,29 +80,28 @@ def nearest_vehicles(silver: DataFrame, k: int = NEAREST_K, centre: tuple[float,
     return ranked.select("timestamp", F.col("rank").cast("int").alias("rank"), "vehicle_number", "distance_m")
 
 
-def close_pairs(points: DataFrame, group_cols: list[str], id_col: str, distance_m: float,
-                max_abs_lat: float) -> DataFrame:
+def close_pairs(points: DataFrame, group_cols: list[str], id_col: str, distance_m: float) -> DataFrame:
     """Pairs of distinct ids of the same group whose points lie within ``distance_m``.
 
     ``points`` has ``group_cols``, ``id_col`` and DOUBLE ``lon``, ``lat``.  Output:
     ``group_cols``, ``id_a < id_b`` and the smallest distance between their points.
-    Cells are wide enough (``lon_reach_deg`` at ``max_abs_lat``) that every
-    close pair sits in the same or adjacent cells.
+    Each latitude row has cells wide enough (``lon_cell_deg``) that every close
+    pair sits in the same or adjacent cells.
     """
     dlat = lat_reach_deg(distance_m)
-    dlon = lon_reach_deg(distance_m, max_abs_lat)
+    cell_x = lambda lon, row: F.floor(F.col(lon) / lon_cell_deg(distance_m, row, dlat)).cast("bigint")
     keyed = points.select(
         *group_cols, id_col, "lon", "lat",
-        F.floor(F.col("lon") / dlon).cast("bigint").alias("cx"),
+        cell_x("lon", F.floor(F.col("lat") / dlat)).alias("cx"),
         F.floor(F.col("lat") / dlat).cast("bigint").alias("cy"),
     )
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     probe = keyed.select(
         *group_cols, F.col(id_col).alias("id_a"), F.col("lon").alias("lon_a"), F.col("lat").alias("lat_a"),
-        F.explode(offsets).alias("o"), "cx", "cy",
+        F.explode(offsets).alias("o"), "cy",
     ).select(
         *group_cols, "id_a", "lon_a", "lat_a",
-        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
+        (cell_x("lon_a", F.col("cy") + F.col("o.dy")) + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
     )
     build = keyed.select(
         *group_cols, F.col(id_col).alias("id_b"), F.col("lon").alias("lon_b"), F.col("lat").alias("lat_b"), "cx", "cy"
@@ -114,12 +113,6 @@ def close_pairs(points: DataFrame, group_cols: list[str], id_col: str, distance_
     return close.groupBy(*group_cols, "id_a", "id_b").agg(F.min("distance_m").alias("distance_m"))
 
 
-def max_abs_latitude(points: DataFrame, lat_col: str = "lat") -> float:
-    """The highest absolute latitude among points (one aggregate row to the driver)."""
-    value = points.agg(F.max(F.abs(F.col(lat_col)))).first()[0]
-    return float(value) if value is not None else 0.0
-
-
 def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -> DataFrame:
     """Vehicles of the same route and direction within ``distance_m`` in the same snapshot.
 
@@ -135,7 +128,7 @@ def bunching_pairs(silver: DataFrame, distance_m: float = BUNCHING_DISTANCE_M) -
                 F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"))
         .distinct()
     )
-    pairs = close_pairs(pts, group_cols, "vehicle_number", distance_m, max_abs_latitude(pts))
+    pairs = close_pairs(pts, group_cols, "vehicle_number", distance_m)
     return pairs.select(
         *group_cols, F.col("id_a").alias("vehicle_a"), F.col("id_b").alias("vehicle_b"), "distance_m"
     )

@@ -45,15 +45,12 @@ FROM ({_PARSED_POINTS})
 
 
 def points_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points inside the map's opening view, read from a copy laid out by grid cell.
+    """Points inside the map's opening view.
 
-    The box filter on x and y reaches the Parquet scan of the clustered copy,
-    so row groups whose x/y ranges miss the box are skipped.
+    One filtered scan; over a table laid out by ``write_spatially_clustered`` the
+    box on x and y also skips the row groups outside of it.
     """
-    path = new_run_dir(spark, "points_in_viewport")
-    Pos.write_spatially_clustered(map_points(spark, data_dir), path)
-    stored = spark.read.parquet(path)
-    return Pos.points_in_viewport(stored).select("id", "vehicle_id", "timestamp", "geometry", "x", "y")
+    return Pos.points_in_viewport(map_points(spark, data_dir)).select("id", "vehicle_id", "timestamp", "geometry", "x", "y")
 
 
 def latest_position_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +94,16 @@ UNION ALL
 def build_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions built from silver, stored laid out by grid cell and read back.
 
-    The constraint report for the same table is the job
-    ``check_position_constraints``.
+    The rows that break the table's constraints are reported in a table beside
+    it, named as its folder with ``_violations`` at the end.
     """
     positions = Pos.build_positions(silver(spark, data_dir))
     path = new_run_dir(spark, "positions")
     as_points = positions.withColumn("x", F.col("geometry.x")).withColumn("y", F.col("geometry.y"))
     Pos.write_spatially_clustered(as_points, path)
-    return spark.read.parquet(path).select(*positions.columns)
+    stored = spark.read.parquet(path).select(*positions.columns)
+    Pos.check_position_constraints(stored).write.parquet(f"{path}_violations")
+    return stored
 
 
 BUILD_POSITIONS_SQL = """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitlake.operators import clusters as C
 from transitlake.operators import shapes
@@ -132,5 +131,4 @@ def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route direction's inferred path as ordered vertices and a WKT line."""
-    rows = silver(spark, data_dir)
-    return shapes.route_shapes(rows, max_abs_lat=G.max_abs_latitude(rows.select(F.col("latitude").alias("lat"))))
+    return shapes.route_shapes(silver(spark, data_dir))

@@ -95,7 +95,8 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def _location(spark: SparkSession, table: str) -> str:
+def location(spark: SparkSession, table: str) -> str:
+    """The folder that the catalog has for a table now; schema changes and rebuilds move it."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
 
@@ -107,7 +108,7 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> str:
     partitioning; returns the new folder.
     """
     parts = _partition_columns(spark, table)
-    folder = f"{_location(spark, table).rstrip('/')}_{run_id()}"
+    folder = f"{location(spark, table).rstrip('/')}_{run_id()}"
     writer = rows.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -84,7 +84,6 @@ class ChangelogSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         (
             batch.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-            .coalesce(1)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("_epoch").parquet(self.path)
         )
