@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from transitlake.operators.positions import points_in_viewport, write_spatially_clustered
 from transitlake.operators.refine import refine
 from transitlake.plans import positions, tables
+from transitlake.session import new_run_dir
 from transitlake.sources.tables import read_table
 
 
@@ -26,8 +28,9 @@ def test_as_of_read_pushes_the_version_filter(spark, sf001):
 
 
 def test_viewport_filter_reaches_the_clustered_scan(spark, sf001):
-    inside = positions.points_in_viewport(spark, sf001)
-    plan = _plan(inside)
+    path = new_run_dir(spark, "t_viewport")
+    write_spatially_clustered(positions.map_points(spark, sf001), path)
+    plan = _plan(points_in_viewport(spark.read.parquet(path)))
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,25.19), LessThanOrEqual(x,25.37)" in plan
 
 
