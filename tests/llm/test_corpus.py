@@ -128,6 +128,13 @@ def test_repeated_lines(spark, odd_rows):
     assert got[14 * 3].text == "a\nb\nc\nd\ne" and got[15 * 3].text == "z\ny" and got[16 * 3].text == "a\n"
 
 
+def test_repeated_paragraphs(spark):
+    long, half = LETTERS, [" ".join(f"{c}{i}" for i in range(30)) for c in "pq"]
+    rows = [(1, f"a\n{long}\nb\n{half[0]}\n{half[1]}\nc"), (2, f"d\n{long}\ne"), (3, long), (4, "\n".join(["f", *half, "g"])), (5, f"h\n{half[1]}\ni")]
+    got = by_id(repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in range(1, 6)] == [rows[0][1], "d\ne", "", "f\ng", rows[4][1]]
+
+
 def test_benchmark_windows(spark, odd_rows):
     item = " ".join(f"q{i}" for i in range(40))
     near = item.replace("q39", "other")

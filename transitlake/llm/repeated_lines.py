@@ -3,17 +3,20 @@
 Every run of three lines is hashed.  A window that stood earlier, in a document
 with a smaller doc_id or further up, is a repetition; the lines that repeated
 windows cover are removed.  Of one line repeated many times in a row the first
-stays.
+stays.  A passage may be one long paragraph between lines that differ, so a run
+of one or two lines is a window too if it is long enough in words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import stored
 
 LINES = 3
+#: One or two lines with more words than this are a window of their own.
+PASSAGE_WORDS = 50
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -29,18 +32,26 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     ``key`` is a hash of doc_id and text; rows that agree in both count as one.
     """
     lines = _keyed(documents).select("key", "doc_id", F.split("text", "\n").alias("lines"))
-    places = F.sequence(F.lit(0), F.greatest(F.size("lines") - LINES, F.lit(0)))
-    windows = lines.select("key", "doc_id", F.posexplode(F.transform(places, lambda i: F.array_join(F.slice("lines", i + 1, LINES), "\n"))).alias("line", "window"), F.size("lines").alias("n"))
+    lines = lines.withColumn("n", F.size("lines")).withColumn("words", F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))))
+    window = lambda i, length: F.struct(i.alias("line"), length.alias("length"))
+    full = F.transform(F.sequence(F.lit(0), F.greatest(F.col("n") - LINES, F.lit(0))), lambda i: window(i, F.lit(LINES)))
+
+    def passage(i: Column) -> Column:
+        two = F.get("words", i) + F.coalesce(F.get("words", i + 1), F.lit(0))
+        return window(i, F.when(F.get("words", i) > PASSAGE_WORDS, 1).when(two > PASSAGE_WORDS, 2).otherwise(LINES))
+
+    passages = F.filter(F.transform(F.sequence(F.lit(0), F.col("n") - 1), passage), lambda w: (w["length"] < LINES) & (w["length"] < F.col("n")))
+    windows = lines.select("key", "doc_id", "lines", "n", F.explode(F.concat(full, passages)).alias("w"))
+    windows = windows.select("key", "doc_id", "w.line", F.least(F.col("w.line") + F.col("w.length"), "n").alias("end"), F.array_join(F.slice("lines", F.col("w.line") + 1, F.col("w.length")), "\n").alias("window"))
     windows = windows.where(F.col("window").rlike(r"[\p{L}\p{N}]"))
-    windows = stored(windows.select(F.xxhash64("window").alias("hash"), F.xxhash64("window", F.lit(1)).alias("check"), "doc_id", "key", "line", "n"), "windows")
+    windows = stored(windows.select(F.xxhash64("window").alias("hash"), F.xxhash64("window", F.lit(1)).alias("check"), "doc_id", "key", "line", "end"), "windows")
     place = F.struct("doc_id", "key", "line")
     first = windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(first, ["hash", "check"]).where(place > F.col("first")).select("key", "doc_id", "line", "n").distinct()
+    later = windows.join(first, ["hash", "check"]).where(place > F.col("first")).groupBy("key", "doc_id", "line").agg(F.max("end").alias("end"))
     order = Window.partitionBy("key").orderBy("line")
-    opens = F.coalesce(F.col("line") > F.lag("line").over(order) + LINES, F.lit(True)).cast("int")
-    spans = later.withColumn("opens", opens).withColumn("span", F.sum("opens").over(order))
-    end = F.least(F.max("line") + LINES, F.first("n"))
-    return spans.groupBy("key", "doc_id", "span").agg(F.min("line").alias("first"), end.alias("end")).drop("span")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = later.withColumn("opens", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int")).withColumn("span", F.sum("opens").over(order))
+    return spans.groupBy("key", "doc_id", "span").agg(F.min("line").alias("first"), F.max("end").alias("end")).drop("span")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
