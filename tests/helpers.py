@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["feed_responses", "feed_messages", "bronze_gps", "silver_gps", "map_positions"]
+TABLES = ["feed_responses", "feed_messages", "bronze_gps", "silver_gps", "map_positions", "vehicle_traces"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

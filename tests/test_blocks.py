@@ -57,3 +57,14 @@ def test_table_history_across_blocks(spark):
     df = spark.createDataFrame([(b, T0) for b in batches for _ in range(2)], "batch_id long, committed_at timestamp")
     got = {r.batch_id: r.parent_id for r in table_history(df, block=4).collect()}
     assert got == dict(zip(batches, [None] + batches[:-1]))
+
+
+def test_polar_position_leaves_stops_elsewhere_unchanged(spark):
+    from transitlake.operators.clusters import stop_clusters
+
+    near = [(25.28 + i * 0.0002, 54.68, 0, i % 3) for i in range(30)]
+    schema = "longitude double, latitude double, speed int, vehicle_number int"
+    far = [(10.0, 89.99, 0, 1), (10.0, 90.0, 0, 1), (5.0, -90.0, 0, 1)]
+    got = stop_clusters(spark.createDataFrame([*near, *far], schema)).collect()
+    assert [(r.anchor_lon, r.anchor_lat, r.points, r.vehicles) for r in got] == [(25.28, 54.68, 30, 3)]
+    assert stop_clusters(spark.createDataFrame([], schema)).count() == 0

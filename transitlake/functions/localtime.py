@@ -40,6 +40,12 @@ def local_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor((s + utc_offset_s(s)) / DAY_S).cast("int"))
 
 
+def local_hour(ts: Column) -> Column:
+    """The city's hour of day (0-23) of a timestamp."""
+    s = F.unix_seconds(ts)
+    return F.floor(F.pmod(s + utc_offset_s(s), F.lit(DAY_S)) / 3600).cast("int")
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_S).cast("int"))

@@ -5,9 +5,9 @@ Exact single-linkage clustering without emitting all pairs of points:
 1. Points are cut into grid cells small enough that any two points of a cell
    are within the link distance, so every cell is connected inside.
 2. Only pairs of nearby cells can link.  Each point is sent to the (bounded)
-   set of cell pairs it belongs to, and per cell pair a latitude-sorted sweep
-   looks for one linking pair of points, stopping at the first.  A cell holds
-   a bounded number of distinct FLOAT positions, so a group is bounded too.
+   set of cell pairs it belongs to, and each pair of cells is linked if its
+   smallest distance is short enough.  A cell holds a bounded number of
+   distinct FLOAT positions, so a group is bounded too.
 3. Connected components of the cell graph come from min-label propagation
    with pointer jumping, as Spark joins; each round is checkpointed to the
    shared checkpoint folder so lineage stays short.
@@ -39,27 +39,29 @@ _SHIFT = 1 << 30
 BLOCK = 8
 
 
-def cell_sides(distance_m: float, min_abs_lat: float) -> tuple[float, float]:
-    """Latitude and longitude sides in degrees of a cell whose points are all within ``distance_m``.
+def lat_side(distance_m: float) -> float:
+    """Height in degrees of a cell whose points are all within ``distance_m``.
 
     From the haversine formula: with sin(dlat/2) and cos(lat) sin(dlon/2) each
     at most sin(d/2R)/sqrt(2), sin^2(dist/2R) <= sin^2(d/2R).
     """
-    s = math.sin(distance_m * _CELL_MARGIN / (2 * EARTH_RADIUS_M)) / math.sqrt(2)
-    dlat = math.degrees(2 * math.asin(s))
-    c = math.cos(math.radians(min(abs(min_abs_lat), 89.9)))
-    dlon = math.degrees(2 * math.asin(min(1.0, s / c)))
-    return dlat, dlon
+    return math.degrees(2 * math.asin(_side_sine(distance_m)))
 
 
-def reach_cells(distance_m: float, side_deg: float, lat_side: bool, max_abs_lat: float) -> int:
-    """How many cells away along one axis a linked point can be."""
-    if lat_side:
-        reach = math.degrees(distance_m / EARTH_RADIUS_M)
-    else:
-        c = math.cos(math.radians(min(abs(max_abs_lat), 89.9)))
-        reach = math.degrees(2 * math.asin(min(1.0, math.sin(distance_m / (2 * EARTH_RADIUS_M)) / c)))
-    return int(math.floor(reach / side_deg)) + 1
+def _side_sine(distance_m: float) -> float:
+    return math.sin(distance_m * _CELL_MARGIN / (2 * EARTH_RADIUS_M)) / math.sqrt(2)
+
+
+def _lon_span(sine: float, abs_lat: F.Column) -> F.Column:
+    """Degrees of longitude that ``sine`` of half the angle spans at a latitude, 180 at most."""
+    c = F.cos(F.radians(F.least(abs_lat, F.lit(89.9999))))
+    return F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(sine) / c)))
+
+
+def _lon_side(distance_m: float, cy: F.Column) -> F.Column:
+    """Width in degrees of the cells of latitude row ``cy``, from the row's own latitudes."""
+    nearest_equator = F.least(F.abs(cy), F.abs(cy + 1)) * F.lit(lat_side(distance_m))
+    return _lon_span(_side_sine(distance_m), nearest_equator)
 
 
 def _cell_id(cx: F.Column, cy: F.Column) -> F.Column:
@@ -130,35 +132,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
-def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_points: int = MIN_POINTS) -> DataFrame:
-    """Clusters of standing positions linked within ``distance_m``, with at least ``min_points`` points."""
-    shared_dir(silver.sparkSession)
+def _seen(silver: DataFrame) -> DataFrame:
+    """Standing observations per position and vehicle, folded map-side in one pass over the rows."""
     standing = silver.where((F.col("speed") == 0) & has_fix(F.col("longitude"), F.col("latitude"))).select(
         F.col("longitude").cast("double").alias("lon"), F.col("latitude").cast("double").alias("lat"), "vehicle_number"
     )
-    # One pass over the rows: observations per position and vehicle, folded map-side.
-    seen = standing.groupBy("lon", "lat", "vehicle_number").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    return standing.groupBy("lon", "lat", "vehicle_number").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+
+def _labelled(seen: DataFrame, distance_m: float) -> DataFrame:
+    """``lon, lat, observations, label``: every standing position with its component's label."""
     points = seen.groupBy("lon", "lat").agg(F.sum("n").alias("observations"))
-    bounds = seen.agg(F.min(F.abs("lat")), F.max(F.abs("lat"))).first()
-    if bounds[0] is None:
-        return _empty_clusters(silver)
-    dlat, dlon = cell_sides(distance_m, float(bounds[0]))
-    ry = reach_cells(distance_m, dlat, True, float(bounds[1]))
-    rx = reach_cells(distance_m, dlon, False, float(bounds[1]))
-    cells = points.withColumn("cx", F.floor(F.col("lon") / dlon).cast("bigint")).withColumn(
-        "cy", F.floor(F.col("lat") / dlat).cast("bigint")
+    dlat = lat_side(distance_m)
+    cy = F.floor(F.col("lat") / dlat).cast("bigint")
+    cells = points.withColumn("cy", cy).withColumn(
+        "cx", F.floor(F.col("lon") / _lon_side(distance_m, F.col("cy"))).cast("bigint")
     ).withColumn("cell", _cell_id(F.col("cx"), F.col("cy"))).checkpoint()
 
-    # Half of the neighbourhood, so each unordered pair of cells is tested once.
-    half = [(dx, dy) for dx in range(-rx, rx + 1) for dy in range(-ry, ry + 1) if (dx, dy) > (0, 0)]
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in half])
     own = cells.select(F.col("cell").alias("group_cell"), F.col("cx").alias("gx"), F.col("cy").alias("gy"),
                        F.lit(0).alias("side"), "cell", "lon", "lat")
-    # Each point also joins the groups of the cells that have its cell as a forward neighbour.
-    as_neighbour = cells.select("cell", "lon", "lat", "cx", "cy", F.explode(offsets).alias("o")).select(
-        _cell_id(F.col("cx") - F.col("o.dx"), F.col("cy") - F.col("o.dy")).alias("group_cell"),
-        (F.col("cx") - F.col("o.dx")).alias("gx"), (F.col("cy") - F.col("o.dy")).alias("gy"),
-        F.lit(1).alias("side"), "cell", "lon", "lat",
+    # Each point also joins the groups of the cells before its own, in row order, that its links can
+    # reach; so each unordered pair of cells is tested once.
+    reach_lat = math.degrees(distance_m / EARTH_RADIUS_M)
+    reach_lon = _lon_span(math.sin(distance_m / (2 * EARTH_RADIUS_M)), F.abs("lat") + reach_lat)
+    rows = F.sequence(F.col("cy") - (int(reach_lat / dlat) + 1), F.col("cy"))
+    near = cells.select("cell", "lon", "lat", "cx", "cy", reach_lon.alias("reach"), F.explode(rows).alias("gy"))
+    near = near.withColumn("width", _lon_side(distance_m, F.col("gy")))
+    edge = lambda lon: F.floor(lon / F.col("width")).cast("bigint")
+    as_neighbour = near.select(
+        "cell", "lon", "lat", "cx", "cy", "gy",
+        F.explode(F.sequence(edge(F.col("lon") - F.col("reach")), edge(F.col("lon") + F.col("reach")))).alias("gx"),
+    ).where((F.col("gy") < F.col("cy")) | (F.col("gx") < F.col("cx"))).select(
+        _cell_id(F.col("gx"), F.col("gy")).alias("group_cell"), "gx", "gy", F.lit(1).alias("side"), "cell", "lon", "lat"
     )
     occupied = cells.select(F.col("cell").alias("group_cell")).distinct()
     candidates = own.unionByName(as_neighbour.join(occupied, "group_cell", "left_semi"))
@@ -169,7 +174,26 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
     links = blocked.groupBy("block").applyInPandas(_linked(distance_m), "cell_a long, cell_b long")
     nodes = cells.select(F.col("cell").alias("node")).distinct()
     labels = connected_components(nodes, links.select(F.col("cell_a").alias("src"), F.col("cell_b").alias("dst")))
-    labelled = cells.join(labels.withColumnRenamed("node", "cell"), "cell")
+    return cells.join(labels.withColumnRenamed("node", "cell"), "cell").select("lon", "lat", "observations", "label")
+
+
+def clustered_points(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_points: int = MIN_POINTS) -> DataFrame:
+    """``lon, lat, anchor_lon, anchor_lat``: each point of a stop cluster with the cluster's smallest point."""
+    shared_dir(silver.sparkSession)
+    labelled = _labelled(_seen(silver), distance_m).checkpoint()
+    anchors = labelled.groupBy("label").agg(
+        F.min(F.struct("lon", "lat")).alias("anchor"), F.count(F.lit(1)).alias("points")
+    ).where(F.col("points") >= min_points)
+    return labelled.join(anchors, "label").select(
+        "lon", "lat", F.col("anchor.lon").alias("anchor_lon"), F.col("anchor.lat").alias("anchor_lat")
+    )
+
+
+def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_points: int = MIN_POINTS) -> DataFrame:
+    """Clusters of standing positions linked within ``distance_m``, with at least ``min_points`` points."""
+    shared_dir(silver.sparkSession)
+    seen = _seen(silver)
+    labelled = _labelled(seen, distance_m)
     per_cluster = labelled.groupBy("label").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum("observations").alias("observations"),
@@ -187,9 +211,3 @@ def stop_clusters(silver: DataFrame, distance_m: float = LINK_DISTANCE_M, min_po
         "points", "observations", F.coalesce("vehicles", F.lit(0)).alias("vehicles"), "center_lon", "center_lat",
     )
     return out
-
-
-def _empty_clusters(silver: DataFrame) -> DataFrame:
-    schema = ("anchor_lon double, anchor_lat double, points bigint, observations bigint, vehicles bigint, "
-              "center_lon double, center_lat double")
-    return silver.sparkSession.createDataFrame([], schema)

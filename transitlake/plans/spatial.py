@@ -103,7 +103,7 @@ HAVING min(""" + _HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon
 
 
 # Connected components by recursion over all linked point pairs: fine as a check on small tables.
-STOP_CLUSTERS_SQL = """
+STOP_POINTS = """
 WITH RECURSIVE
 rows AS (SELECT CAST(longitude AS DOUBLE) AS lon, CAST(latitude AS DOUBLE) AS lat, vehicle_number FROM silver_gps
          WHERE speed = 0 AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT (longitude = 0 AND latitude = 0)),
@@ -114,7 +114,9 @@ e AS (SELECT a.id AS src, b.id AS dst FROM n a JOIN n b
             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2))) <= 25),
 r(id, label) AS (SELECT id, id FROM n UNION SELECT e.dst, r.label FROM r JOIN e ON e.src = r.id),
 comp AS (SELECT id, min(label) AS label FROM r GROUP BY id),
-pts AS (SELECT n.lon, n.lat, comp.label FROM n JOIN comp USING (id)),
+pts AS (SELECT n.lon, n.lat, comp.label FROM n JOIN comp USING (id))"""
+
+STOP_CLUSTERS_SQL = STOP_POINTS + """,
 stats AS (SELECT label, count(*) AS points, min((lon, lat)) AS anchor, avg(lon) AS center_lon, avg(lat) AS center_lat
           FROM pts GROUP BY label HAVING count(*) >= 20),
 obs AS (SELECT label, count(*) AS observations, count(DISTINCT vehicle_number) AS vehicles
