@@ -262,7 +262,6 @@ def test_route_shapes_follow_their_routes(spark, sf001):
     assert rows and all(r.vertices == len(r.path) and r.length_m > 0 for r in rows if r.vertices > 1)
     for r in rows:
         assert [v.seq for v in r.path] == list(range(1, len(r.path) + 1))
-        assert all(v.support >= 3 for v in r.path)
     # Every vertex is the mean of observations of its own route direction within about 50 m.
     vertices = shapes.select("transport", "route", "direction_type", F.explode("path").alias("v"))
     located = spark.read.parquet(f"{sf001}/silver_gps.parquet").where("longitude <> 0 AND latitude <> 0")
@@ -272,6 +271,17 @@ def test_route_shapes_follow_their_routes(spark, sf001):
     assert near == vertices.count()
 
 
+def test_route_shapes_do_not_depend_on_the_amount_of_data(spark, sf001):
+    from transitlake.operators.shapes import route_shapes
+
+    silver = spark.read.parquet(f"{sf001}/silver_gps.parquet")
+    once, thrice = (
+        {(r.transport, r.route, r.direction_type): r.vertices for r in route_shapes(rows).collect()}
+        for rows in (silver, silver.unionByName(silver).unionByName(silver))
+    )
+    assert once and once == thrice
+
+
 def test_sample_does_not_depend_on_splits(spark, sf001):
     from transitlake.operators.sketches import sample_observations
 
