@@ -190,6 +190,21 @@ def test_near_duplicates(spark, odd, odd_rows, monkeypatch, shingles_in_a_task):
     assert got == plain_components(texts, 4)
 
 
+def test_original_links_its_copies_in_a_split_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY_SHINGLES", 20_000)
+    random = np.random.default_rng(3)
+    original = [f"v{j}" for j in range(300)]
+    texts = {500: " ".join(original)}
+    for i in range(400):
+        places = set((random.choice(37, 7, replace=False) * 8 + 4).tolist())
+        texts[1000 + i] = " ".join(f"new{i}" if j in places else w for j, w in enumerate(original))
+    want = plain_components(texts, 4)
+    assert {component for _, component, _ in want.values()} == {500}
+    assert len({component for _, component, _ in plain_components({i: t for i, t in texts.items() if i > 500}, 4).values()}) > 200
+    documents = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(6)
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicates(documents, length=4).collect()} == want
+
+
 def test_source_targets_and_mixture(spark, odd, odd_rows, tmp_path):
     odd_rows.write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (odd, str(tmp_path)):

@@ -160,6 +160,24 @@ def _confirmed(length: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]]
     return confirm
 
 
+def _meetings(families: DataFrame, roots: DataFrame) -> DataFrame:
+    """(doc_id, family, part) such that all members of a split family not linked so far meet in some part.
+
+    The members outside a family's largest component are dealt over ``rest``
+    hands and those inside over ``most``.  Any two hands meet in a part of
+    their own, unless both are of the largest component.
+    """
+    known = families.where("parts > 1").join(roots.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
+    known = stored(known.select("doc_id", "family", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "known")
+    groups = known.groupBy("family", "component").agg(F.sum("n_shingles").alias("n")).groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+    hands = lambda n: F.ceil(2 * n / FAMILY_SHINGLES)
+    groups = groups.select("family", "largest.component", hands(F.col("n") - F.col("largest.n")).alias("rest"), hands(F.col("largest.n")).alias("most")).where("rest > 0")
+    dealt = known.join(groups.withColumnRenamed("component", "largest"), "family")
+    dealt = dealt.withColumn("hand", F.expr("if(component = largest, rest + pmod(xxhash64(doc_id, 1), most), pmod(xxhash64(doc_id, 1), rest))"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("filter(sequence(0, if(hand < rest, rest + most, rest) - 1), x -> x <> hand)")))
+    return dealt.select("doc_id", "family", F.expr("least(hand, other) * (rest + most) + greatest(hand, other)").alias("part"))
+
+
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``documents`` (doc_id, text).
 
@@ -171,8 +189,10 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     Texts with the same shingle set are folded before the search.  A family of
     candidates is compared in one task, unless it has more than
-    ``FAMILY_SHINGLES`` shingles: it is then dealt over several, and neighbours
-    in different parts are confirmed pair by pair.
+    ``FAMILY_SHINGLES`` shingles: it is then dealt over several, neighbours in
+    different parts are confirmed pair by pair, and members that are still not
+    linked are compared with the whole family, so that no link depends on how
+    it was dealt.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(texts.mapInArrow(_described(length), "doc_id long, n_shingles long, digest binary, trees binary, sketch binary"), "signatures")
@@ -188,17 +208,23 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     families = components(near).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     sizes = distinct.join(families, "doc_id").groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("parts"))
-    families = stored(families.join(sizes, "family").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")), "families")
+    families = stored(families.join(distinct.select("doc_id", "n_shingles"), "doc_id").join(sizes, "family").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")), "families")
+
+    def linked(parts: DataFrame) -> DataFrame:
+        members = texts.join(parts.select("doc_id", "family", "part"), "doc_id")
+        members = members.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
+        return stored(members.mapInArrow(_family_links(length, percent), "a long, b long"), "links")
 
-    members = texts.join(families.select("doc_id", "family", "part"), "doc_id")
-    members = members.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
-    links = stored(members.mapInArrow(_family_links(length, percent), "a long, b long"), "links")
+    links = linked(families)
     if not families.where("parts > 1").isEmpty():
         part = families.where("parts > 1").select("doc_id", "part")
         apart = near.join(part.toDF("a", "part_a"), "a").join(part.toDF("b", "part_b"), "b").where("part_a <> part_b").select("a", "b")
         pairs = apart.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        links = links.unionByName(pairs.mapInArrow(_confirmed(length, percent), "a long, b long"))
-        roots = components(links)
+        links = stored(links.unionByName(pairs.mapInArrow(_confirmed(length, percent), "a long, b long")), "links")
+        roots = stored(components(links), "roots")
+        meetings = stored(_meetings(families, roots), "meetings")
+        if not meetings.isEmpty():
+            roots = components(links.unionByName(linked(meetings)))
     else:
         smallest = links.groupBy("a").agg(F.min("b").alias("component"))
         roots = links.join(smallest, "a").groupBy(F.col("b").alias("id")).agg(F.min("component").alias("component"))
