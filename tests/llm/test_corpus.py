@@ -147,6 +147,15 @@ def test_benchmark_windows(spark, odd_rows):
     assert left.count() == documents.count() - 2
 
 
+def test_benchmark_items_with_another_end(spark):
+    items = [(i, " ".join(["which", "of", "the", "following", "is", "true", *(f"q{i}x{j}" for j in range(39))])) for i in range(200)]
+    documents = [(i, " ".join(["so", *text.split()[:-4], *(f"end{i}x{j}" for j in range(4)), "on"])) for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = benchmark_passages.benchmark_matches(spark.createDataFrame(documents, "doc_id long, text string"), benchmark).where("first_word = 1").collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(200)]
+    assert all(r.similarity == pytest.approx(37 / 45) for r in got)
+
+
 def test_fingerprints(spark, odd_rows):
     from pyspark.sql import functions as F
 

@@ -1,25 +1,19 @@
-"""Benchmark items inside documents, by SimHash over windows of an item's size.
+"""Benchmark items inside documents, by comparing windows of an item's size.
 
 A window starts where the document shares a word shingle with an item, so that
-the two would line up.  Its SimHash is looked up among the items' by blocks of
-bits: two fingerprints within RADIUS bits agree on one of BLOCKS blocks up to
-RADIUS // BLOCKS bits, and an item is listed under all such variants of its
-blocks.  What is found so is compared on shingles weighted by how often each
-occurs.  Spark expressions only.
+the two would line up.  It is compared with the items of its size of which it
+holds a rare shingle: every similar window holds one, and phrases that many
+items share bring no pairs.  The comparison is exact, on shingles weighted by
+how often each occurs.  Spark expressions only.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import stored
 
-RADIUS, BLOCKS = 11, 4
-BLOCK_BITS = 64 // BLOCKS
-
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[\\x20\\x09-\\x0D]+"), "")
@@ -31,17 +25,6 @@ def _shingles(words: str, length: int) -> Column:
     return F.expr(f"if(size({words}) < {length}, cast(array() as array<bigint>), transform(sequence(0, greatest(size({words}), {length}) - {length}), i -> xxhash64({run})))")
 
 
-def _simhash(words: str) -> Column:
-    """Each bit as most of the words' hashes have it."""
-    votes = "aggregate(h, 0, (n, x) -> n + bit_get(x, b))"
-    whole = f"aggregate(sequence(0, 63), 0L, (f, b) -> f | if(2 * {votes} > size(h), shiftleft(1L, b), 0L))"
-    return F.expr(f"transform(array(transform({words}, w -> xxhash64(w))), h -> {whole})[0]")
-
-
-def _block(number: int) -> Column:
-    return F.shiftrightunsigned("simhash", number * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-
-
 def _counted(hashes: str) -> Column:
     """Each shingle with its number among equal ones, so that plain sets compare as weighted."""
     return F.expr(f"transform(array(array_sort({hashes})), s -> transform(s, (x, i) -> xxhash64(x, i - array_position(s, x))))[0]")
@@ -56,32 +39,33 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, length: int =
     rows without a doc_id.  A row appears once for each document, item and place.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn("hashes", _shingles("words", length)).where(F.size("hashes") > 0)
-    items = stored(items.select("item_id", F.size("words").alias("n"), "hashes", _simhash("words").alias("simhash")), "items")
-    # A similar window lacks fewer shingles of the item than these first ones are.
-    first = F.expr(f"slice(hashes, 1, cast(floor(size(hashes) * {1 - similarity:.6f} + 1e-6) as int) + 1)")
-    anchors = items.select("n", F.posexplode(first).alias("offset", "hash")).distinct()
+    items = stored(items.select("item_id", F.size("words").alias("n"), "hashes"), "items")
+    # A similar window lacks fewer shingles of the item than this, so it has one of any so many.
+    enough = f"cast(floor(size(hashes) * {1 - similarity:.6f} + 1e-6) as int) + 1"
+    first = items.select("n", F.posexplode(F.expr(f"slice(hashes, 1, {enough})")).alias("offset", "hash")).distinct()
+    single = items.select("item_id", "n", "hashes", F.explode("hashes").alias("hash"))
+    common = single.groupBy("hash").agg(F.count(F.lit(1)).alias("times"))
+    rare = single.join(common, "hash").groupBy("item_id", "n", "hashes").agg(F.sort_array(F.collect_list(F.struct("times", "hash"))).alias("ranked"))
+    rare = rare.select("item_id", "n", F.explode(F.expr(f"slice(ranked, 1, {enough}).hash")).alias("hash")).distinct()
+    nothing = lambda kind: F.lit(None).cast(kind)
+    anchors = first.select("hash", "n", "offset", nothing(items.schema["item_id"].dataType).alias("item_id"))
+    anchors = stored(anchors.unionByName(rare.select("hash", "n", nothing("int").alias("offset"), "item_id")), "anchors")
 
     words = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
-    places = words.select("doc_id", F.posexplode(_shingles("words", length)).alias("at", "hash"))
-    starts = places.join(anchors, "hash").select("doc_id", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()
-    starts = stored(starts.groupBy("doc_id").agg(F.collect_list(F.struct("n", "start")).alias("starts")), "starts")
-
-    windows = words.join(starts, "doc_id").select("doc_id", "words", F.explode("starts").alias("w"))
-    windows = windows.select("doc_id", "w.n", "w.start", F.expr("slice(words, w.start + 1, w.n)").alias("words"))
-    windows = windows.select("doc_id", "n", "start", _shingles("words", length).alias("own"), _simhash("words").alias("simhash"))
-
-    masks = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), k)]
-    variants = F.explode(F.expr(f"array({', '.join(f'{m}L' for m in masks)})")).alias("mask")
-    blocks = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), _block(i).alias("bits")) for i in range(BLOCKS)])).alias("b")
-    index = items.select("item_id", "n", "simhash", blocks).select("item_id", "n", F.col("simhash").alias("item_simhash"), "b.block", "b.bits", variants)
-    index = index.withColumn("bits", F.col("bits").bitwiseXOR(F.col("mask"))).drop("mask")
-    near = windows.select("*", blocks).select("doc_id", "n", "start", "own", "simhash", "b.block", "b.bits").join(index, ["n", "block", "bits"])
-    near = near.where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= RADIUS)
-    near = near.select("doc_id", "item_id", "start", "own").dropDuplicates(["doc_id", "item_id", "start"])
+    places = words.select("doc_id", F.posexplode(_shingles("words", length)).alias("at", "hash")).join(anchors, "hash")
+    start = F.when(F.col("offset").isNotNull(), F.struct("n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")))
+    hit = F.when(F.col("item_id").isNotNull(), F.struct("n", "at", "item_id"))
+    found = stored(places.groupBy("doc_id").agg(F.collect_set(start).alias("starts"), F.collect_set(hit).alias("hits")), "starts")
+
+    windows = words.join(found, "doc_id").select("doc_id", "words", "hits", F.explode("starts").alias("w"))
+    inside = F.expr(f"array_distinct(filter(hits, h -> h.n = w.n and h.at between w.start and w.start + w.n - {length}).item_id)")
+    windows = windows.select("doc_id", "w.start", F.expr("slice(words, w.start + 1, w.n)").alias("words"), inside.alias("item_ids")).where(F.size("item_ids") > 0)
+    near = windows.select("doc_id", "start", _shingles("words", length).alias("own"), "item_ids").withColumn("item_id", F.explode("item_ids"))
 
     shared = F.size(F.array_intersect(_counted("own"), _counted("hashes")))
     alike = shared / (F.size("own") + F.size("hashes") - shared)
     compared = near.join(items.select("item_id", "hashes"), "item_id").select("doc_id", "item_id", F.col("start").cast("long").alias("first_word"), alike.alias("similarity"))
+    compared = compared.groupBy("doc_id", "item_id", "first_word").agg(F.max("similarity").alias("similarity"))
     return compared.where(F.col("similarity") >= similarity)
 
 
