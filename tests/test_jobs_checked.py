@@ -291,6 +291,15 @@ def test_sample_does_not_depend_on_splits(spark, sf001):
     assert few == many and abs(len(few) - 0.01 * rows) <= 4 * (0.0099 * rows) ** 0.5 + 1
 
 
+def test_copies_of_one_line_are_drawn_apart(spark, sf001):
+    from transitlake.operators.sketches import sample_observations
+
+    line = spark.read.parquet(f"{sf001}/silver_gps.parquet").limit(1).cache()
+    copies = line.crossJoin(spark.range(100_000)).drop("id")
+    for seed in range(3):
+        assert abs(sample_observations(copies, seed=seed).count() - 1000) <= 4 * 990**0.5
+
+
 def test_one_row_near_the_pole_changes_no_other_result(spark, sf001):
     from transitlake.operators.shapes import route_shapes
     from transitlake.operators.spatial import bunching_pairs

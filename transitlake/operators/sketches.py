@@ -3,7 +3,7 @@ heavy hitters and repeatable samples.
 
 Each is a mergeable aggregate (HyperLogLog++, Greenwald-Khanna quantile
 summaries, partial counts) computed in one scan with map-side partial
-aggregation; a sample is a per-row Bernoulli draw with no shuffle at all.
+aggregation; a sample is a Bernoulli draw for each copy of each distinct row.
 """
 
 from __future__ import annotations
@@ -59,21 +59,22 @@ def heavy_hitter_routes(silver: DataFrame, min_share: float = HEAVY_SHARE) -> Da
     return with_share.where(F.col("share") >= min_share).select("transport", "route", "observations", "share")
 
 
-# Copies of one line that are drawn apart; further copies share these draws.
-_COPIES = 8
+# Copies of one row that are drawn at a time.
+_COPIES = 4096
 
 
 def sample_observations(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample: each row kept with probability ``fraction``.
 
-    The draw is a hash of the seed, the message, the line and the number of the
-    copy, so the same rows give the same sample however they are split.  Only
-    lines of which some copy may be kept are numbered.
+    The draw is a hash of the seed, the row and the number of the copy among
+    equal rows, so the same rows give the same sample however they are split.
+    Equal rows are counted before the shuffle, and each copy has its own draw.
     """
     def drawn(copy: Column) -> Column:
-        return F.xxhash64(F.lit(seed), "message_id", "line_no", copy) / 2.0**64 + 0.5 < fraction
+        return F.xxhash64("_row", copy) / 2.0**64 + 0.5 < fraction
 
-    likely = silver.where(F.exists(F.sequence(F.lit(0), F.lit(_COPIES - 1)), drawn))
-    line = Window.partitionBy("message_id", "line_no").orderBy(F.xxhash64(*silver.columns))
-    numbered = likely.withColumn("_copy", F.row_number().over(line) % _COPIES)
-    return numbered.where(drawn(F.col("_copy"))).drop("_copy")
+    counted = silver.groupBy(*silver.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = counted.withColumn("_row", F.xxhash64(F.lit(seed), *silver.columns))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(_COPIES).cast("long"))))
+    copies = F.sequence(F.col("_first"), F.least(F.col("_first") + _COPIES, F.col("_copies")) - 1)
+    return runs.withColumn("_copy", F.explode(F.filter(copies, drawn))).select(silver.columns)
