@@ -168,6 +168,15 @@ def test_fingerprints(spark, odd_rows):
     assert abs(row[0] - 0.25) < 0.06 and row[1] == 1
 
 
+def test_short_texts_compare_exactly(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(" ".join(f"s{i}x{j}" for j in range(12)), " ".join([*(f"s{i}x{j}" for j in range(11)), "end"])) for i in range(50)]
+    pair = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    got = pair.select(fingerprints.likeness(F.col("fa"), F.col("fb")), fingerprints.containment(F.col("fa"), F.col("fb"))).collect()
+    assert all(tuple(r) == pytest.approx((7 / 9, 7 / 8)) for r in got)
+
+
 def plain_components(texts, length, percent=80):
     sets = {}
     for i, t in texts.items():

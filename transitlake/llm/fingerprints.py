@@ -1,8 +1,10 @@
 """Document fingerprints: the word shingles whose hash lies below a fixed fraction.
 
-Every text keeps the same fraction of its shingles, so a fingerprint grows with
-its text, the union of two fingerprints is that of both texts, and a short text
-can be found inside a long one.
+Every long text keeps the same fraction of its shingles, so a fingerprint grows
+with its text and a shorter text can be found inside a longer one.  A short text
+keeps all of them, so two short texts compare exactly.  Beside a long text only
+that fraction of a short one counts: with fewer than about 20 words it is often
+empty, and the estimate is then 0 and says nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ from transitlake.llm.words import shingle_sets
 WORDS = 5
 #: One in 2**FRACTION_BITS shingles is kept.
 FRACTION_BITS = 3
+#: Texts of up to so many shingles keep all of them.
+SHORT = 64
 HASH_BYTES = 6
 
 
 def fingerprint(shingles: np.ndarray) -> str:
-    kept = shingles[shingles < np.uint64(2 ** (64 - FRACTION_BITS))] << np.uint64(FRACTION_BITS)
+    short = len(shingles) <= SHORT
+    kept = shingles if short else shingles[shingles < np.uint64(2 ** (64 - FRACTION_BITS))]
     packed = kept.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-    whole = hashlib.blake2b(shingles.tobytes(), digest_size=8).hexdigest()
+    whole = hashlib.blake2b(shingles.tobytes(), digest_size=8).hexdigest() + "=" * short
     return f"{whole} {packed.hex(' ', HASH_BYTES)}" if packed else whole
 
 
@@ -45,8 +50,9 @@ def _added(column: str, into: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def with_fingerprint(df: DataFrame, column: str = "text", into: str = "fingerprint") -> DataFrame:
-    """``df`` with the fingerprint of a text column: a digest of all its shingles, then
-    the kept shingle hashes in ascending order, parted by spaces.
+    """``df`` with the fingerprint of a text column: a digest of all its shingles, with
+    "=" after it if all are kept, then the kept shingle hashes in ascending
+    order, parted by spaces.
 
     Null counts as empty; texts without words share one fingerprint.  A column
     named ``into`` is replaced.
@@ -60,14 +66,23 @@ def _hashes(c: Column) -> Column:
     return F.slice(F.split(c, " "), 2, 2**31 - 1)
 
 
+def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
+    """The hashes of both that were kept by the same rule."""
+    short = lambda c: F.substring(c, 17, 1) == "="
+    fraction = lambda c: F.filter(_hashes(c), lambda h: h < f"{2 ** (8 - FRACTION_BITS):02x}")
+    kept = lambda c, other: F.when(short(c) & ~short(other), fraction(c)).otherwise(_hashes(c))
+    return kept(a, b), kept(b, a)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated shared part (0 to 1) of all shingles of two fingerprinted texts."""
-    shared = F.size(F.array_intersect(_hashes(a), _hashes(b)))
-    every = F.size(_hashes(a)) + F.size(_hashes(b)) - shared
+    x, y = _comparable(a, b)
+    shared = F.size(F.array_intersect(x, y))
+    every = F.size(x) + F.size(y) - shared
     return F.when(a == b, 1.0).when(every == 0, 0.0).otherwise(shared / every)
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated part (0 to 1) of ``a``'s shingles that ``b`` has too, whatever the length of ``b``."""
-    shared = F.size(F.array_intersect(_hashes(a), _hashes(b)))
-    return F.when(a == b, 1.0).when(F.size(_hashes(a)) == 0, 0.0).otherwise(shared / F.size(_hashes(a)))
+    x, y = _comparable(a, b)
+    return F.when(a == b, 1.0).when(F.size(x) == 0, 0.0).otherwise(F.size(F.array_intersect(x, y)) / F.size(x))
