@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import benchmark_passages, licences, mixing, near_duplicates, personal, quality, repeated_lines, token_files
+from transitlake.llm import benchmark_passages, licences, mixing, near_duplicates, personal, quality, repeated_lines, search, token_files, vector_links, whitening
+from transitlake.llm.vectors import finite_vectors
 from transitlake.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +82,30 @@ def good() -> Column:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shingles of four words."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), length=4)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicates of each embedding: how many it has, and the group it belongs to."""
+    return vector_links.vector_links(_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the eight leading components, in steps of 1/1024, with measures of the fit."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = finite_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding")).select("vec_id", steps.cast("array<double>").alias("steps"))
+    model = whitening.fit_whitening(rows, "steps", 8)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums])
+    squares = F.transform(F.arrays_zip(F.col("steps").cast("array<long>").alias("x"), sums.alias("s")), lambda d: (model.n * d["x"] - d["s"]) * (model.n * d["x"] - d["s"]))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances], F.lit(0.0))
+    whitened = whitening.with_whitened(rows, "steps", model).withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), lambda a, x: a + x))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(rows, "steps", model)).alias("identity_error"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents nearest to each benchmark item by their words."""
+    return search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
