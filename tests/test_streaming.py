@@ -2,12 +2,16 @@
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
 from tests.test_parse_cases import HEADER, LINE
 from transitlake.operators.refine import refine
 from transitlake.schema import MESSAGE_SCHEMA
+from transitlake.sources import silver_table as ST
+from transitlake.sources.files import names, put_text
+from transitlake.sources.locks import sole_writer
 from transitlake.sources.tables import read_table, table_path
 from transitlake.sources.topic import read_messages
 from transitlake.streaming import ingest as I
@@ -207,7 +211,7 @@ def test_live_windows_from_the_versions_table_equal_the_replay(spark, sf001):
     I.run_ingest(spark, read_messages(spark, source, start="earliest", max_per_trigger=2), lake, CAUGHT_UP)
     stored = spark.table(lake.table("silver"))
 
-    live = windows.route_window_counts(read_table_stream(spark, lake.table("silver"), max_files=1),
+    live = windows.route_window_counts(read_table_stream(spark, lake.table("silver_versions"), max_files=1),
                                        windows.lake_watermarks(spark, lake.table("versions")))
     windows.run_update_query(live, lake.path("live_log"), lake.checkpoint("live"), CAUGHT_UP).awaitTermination()
     keys = ["window_start", "transport", "route"]
@@ -222,33 +226,89 @@ def test_live_windows_from_the_versions_table_equal_the_replay(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_ingest_goes_on_after_other_writers(spark):
-    """Backfill, batch insert and schema changes between two runs of the ingest lose and repeat nothing."""
-    from transitlake.operators.refine import refine_silver
-    from transitlake.sources import silver_table as ST
-    from transitlake.sources.tables import add_column, drop_column
+def _land(spark, lake, numbers):
+    """Land made-up snapshots, one row each, and every fifth of them malformed."""
+    t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
+    values = [_message(n) if n % 5 else _message(n)[:-1] for n in numbers]
+    rows = [(None, value, "gps_feed", 0, n, t0 + dt.timedelta(minutes=n), 0) for n, value in zip(numbers, values)]
+    _records(spark, rows).coalesce(1).write.mode("append").parquet(lake.path("topic"))
+    I.land_bronze(spark, read_messages(spark, lake.path("topic"), start="earliest"), lake, CAUGHT_UP).awaitTermination()
+
+
+def _assert_each_message_once(spark, lake, n):
+    ids = {t: sorted(r.message_id for r in spark.table(lake.table(t)).select("message_id").collect()) for t in ("silver", "rejects")}
+    assert ids["silver"] == sorted(f"gps_feed-0-{i}" for i in range(n) if i % 5)
+    assert ids["rejects"] == sorted(f"gps_feed-0-{i}" for i in range(0, n, 5))
 
+
+def test_writers_in_any_order_keep_silver_complete(spark):
+    """Writers that run ahead of the refine stream, or while it has a batch to run again, lose and repeat nothing."""
+    bronze = lambda lake: spark.read.parquet(lake.path("bronze"))
+    refine_all = lambda lake: I.refine_to_silver(spark, I.read_bronze_stream(spark, lake), lake, CAUGHT_UP).awaitTermination()
     changes = {
-        "backfill": lambda lake: ST.backfill(spark, spark.read.parquet(lake.path("bronze")), lake),
-        "insert": lambda lake: ST.append_version(spark, lake.table("silver"), refine_silver(
-            spark.createDataFrame([("other-0-1", _message(5).decode())], "message_id string, raw_message string"))),
-        "add": lambda lake: add_column(spark, lake.table("silver"), "vehicle_id", "int", fill=F.col("vehicle_number")),
-        "drop": lambda lake: drop_column(spark, lake.table("silver"), "azimuth"),
+        "backfill": lambda lake: ST.backfill(spark, bronze(lake), lake),
+        "insert": lambda lake: ST.insert_missing(spark, lake, bronze(lake)),
+        "add": lambda lake: ST.add_silver_column(spark, lake, "vehicle_id", "int", F.col("vehicle_number")),
+        "drop": lambda lake: ST.drop_silver_column(spark, lake, "azimuth"),
+        "compact": lambda lake: ST.compact(spark, lake),
     }
-    t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
-    for name, change in changes.items():
-        lake = new_lake(spark, f"t_{name}")
-        topic = lake.path("topic")
-        for run in range(3):
-            row = (None, _message(run), "gps_feed", 0, run, t0 + dt.timedelta(minutes=run), 0)
-            _records(spark, [row]).write.mode("append").parquet(topic)
-            I.run_ingest(spark, read_messages(spark, topic, start="earliest"), lake, CAUGHT_UP)
-            if run == 0:
-                change(lake)
-                spark.catalog.refreshTable(lake.table("silver"))
-        spark.catalog.refreshTable(lake.table("silver"))
-        ids = [r.message_id for r in spark.table(lake.table("silver")).select("message_id").collect()]
-        assert sorted(ids) == sorted([f"gps_feed-0-{i}" for i in range(3)] + ["other-0-1"] * (name == "insert")), name
+    for order in (["backfill", "insert", "add"], ["insert", "compact", "drop", "backfill"], ["compact", "insert", "compact"]):
+        lake = new_lake(spark, "t_writers")
+        _land(spark, lake, range(3))
+        refine_all(lake)
+        for i, name in enumerate(order):
+            _land(spark, lake, range(3 + 2 * i, 5 + 2 * i))
+            changes[name](lake)
+            if i % 2:
+                refine_all(lake)
+        refine_all(lake)
+        # The last micro-batch runs again, as after a crash before its commit.
+        last = int(max(names(spark, lake.checkpoint("silver") + "/commits"), key=lambda n: (len(n), n)))
+        I.RefineSink(lake)(bronze(lake).where(F.col("message_id").isin("gps_feed-0-7", "gps_feed-0-8")), last)
+        _assert_each_message_once(spark, lake, 3 + 2 * len(order))
+
+
+def test_writers_during_a_running_ingest(spark):
+    lake = new_lake(spark, "t_during")
+    _land(spark, lake, range(4))
+    stream = I.refine_to_silver(spark, I.read_bronze_stream(spark, lake, max_files=1), lake, {"processingTime": "0 seconds"})
+    try:
+        for n in range(4, 10, 2):
+            _land(spark, lake, range(n, n + 2))
+            ST.insert_missing(spark, lake, spark.read.parquet(lake.path("bronze")))
+            ST.compact(spark, lake)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    _assert_each_message_once(spark, lake, 10)
+
+
+def test_compaction_changes_nothing_for_readers(spark, sf001):
+    lake = new_lake(spark, "t_compact")
+    given = read_table(spark, sf001, "silver_gps")
+    ST.create_silver_table(spark, lake, given)
+    silver = lambda: spark.table(lake.table("silver")).select(given.columns)
+    merged = ST.compact(spark, lake).collect()
+    assert silver().exceptAll(given).isEmpty() and given.exceptAll(silver()).isEmpty()
+    assert {r.files for r in merged} == {1} and sum(r.row_count for r in merged) == given.count()
+    before = spark.catalog.listTables(lake.database)
+    assert ST.compact(spark, lake).collect() == merged and spark.catalog.listTables(lake.database) == before
+    # A later insert shows at once and joins its date's file at the next run.
+    ST.insert_missing(spark, lake, read_table(spark, sf001, "bronze_gps"))
+    top = given.agg(F.max("batch_id")).first()[0]
+    grown = silver().count()
+    assert grown > given.count() and silver().agg(F.max("batch_id")).first()[0] == top + 1
+    again = ST.compact(spark, lake).collect()
+    assert len(again) == len(merged) + 1 and sum(r.row_count for r in again) == grown == silver().count()
+
+
+def test_a_crashed_writer_does_not_block_others(spark):
+    folder = new_lake(spark, "t_lock").path("lock")
+    put_text(spark, folder, "0", "")
+    started = time.time()
+    with sole_writer(spark, folder, lease_s=2):
+        assert time.time() - started >= 1 and sorted(names(spark, folder)) == ["0", "1"]
+    assert names(spark, folder) == ["0"]
 
 
 def test_partition_far_behind_keeps_its_records(spark):

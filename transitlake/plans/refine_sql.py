@@ -98,6 +98,10 @@ LAND_BRONZE_SQL = "SELECT * FROM " + _TOPIC_AS_BRONZE
 
 INGEST_CHAIN_SQL = _REFINED.format(parsed=parsed_lines(_TOPIC_AS_BRONZE))
 
+LIVE_INGEST_SQL = _REFINED.format(parsed=parsed_lines(f"""(
+    SELECT message_id, raw_message FROM bronze_gps
+    UNION ALL SELECT * FROM {_TOPIC_AS_BRONZE} AS t WHERE message_id NOT IN (SELECT message_id FROM bronze_gps))"""))
+
 REFRESH_MAP_POINTS_SQL = """
 SELECT message_id, line_no, vehicle_number AS vehicle_id, timestamp,
        {{'x': CAST(longitude AS DOUBLE), 'y': CAST(latitude AS DOUBLE), 'srid': 4326}} AS geometry,

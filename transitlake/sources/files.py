@@ -12,6 +12,39 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_system(spark: SparkSession, folder: str):
+    """A function that gives Hadoop paths in ``folder``, and the file system it lies in."""
+    root, fs = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return lambda name=None: path(root, name) if name else root, fs
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in ``folder``; none if it is missing."""
+    path_of, fs = file_system(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(path_of())] if fs.exists(path_of()) else []
+
+
+def put_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file, replacing one of that name."""
+    path_of, fs = file_system(spark, folder)
+    out = fs.create(path_of(name), True)
+    out.write(text.encode())
+    out.close()
+
+
+def get_text(spark: SparkSession, folder: str, name: str) -> str:
+    """The text of a small file; empty if it is missing."""
+    path_of, fs = file_system(spark, folder)
+    if not fs.exists(path_of(name)):
+        return ""
+    stream = fs.open(path_of(name))
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
