@@ -320,3 +320,24 @@ def test_partition_far_behind_keeps_its_records(spark):
         drop_resent(read_messages(spark, lake.path("topic"), start="earliest")).writeStream.format("parquet").option(
             "checkpointLocation", lake.checkpoint("d")).option("path", lake.path("out")).trigger(**CAUGHT_UP).start().awaitTermination()
     assert spark.read.parquet(lake.path("out")).count() == 4
+
+
+def test_dedup_keeps_only_the_last_while(spark):
+    import pandas as pd
+
+    from transitlake.streaming import dedup
+
+    class State:
+        """Stands in for Spark's group state."""
+
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, run = State(), dedup._dedup_partition(600_000)
+    for minute in range(0, 600, 5):
+        at = pd.Timestamp("2024-01-01") + pd.Timedelta(minutes=minute)
+        row = {"message_id": "m", "partition": 0, "offset": minute, "timestamp": at, "value_hash": str(minute % 60)}
+        kept = pd.concat(run(("t", 0), iter([pd.DataFrame([row])]), state))
+        assert len(kept) == 1 and len(state.get[0]) <= 5

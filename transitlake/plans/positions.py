@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.operators import drift
 from transitlake.operators import positions as Pos
 from transitlake.plans.observations import silver
 from transitlake.session import new_run_dir, use_utc
@@ -45,12 +46,10 @@ FROM ({_PARSED_POINTS})
 
 
 def points_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points inside the map's opening view.
-
-    One filtered scan; over a table laid out by ``write_spatially_clustered`` the
-    box on x and y also skips the row groups outside of it.
-    """
-    return Pos.points_in_viewport(map_points(spark, data_dir)).select("id", "vehicle_id", "timestamp", "geometry", "x", "y")
+    """Points inside the map's opening view, from the stored layout by place: files and row groups outside are skipped."""
+    path = new_run_dir(spark, "viewport")
+    Pos.write_spatially_clustered(map_points(spark, data_dir), path)
+    return Pos.points_in_viewport(spark.read.parquet(path)).select("id", "vehicle_id", "timestamp", "geometry", "x", "y")
 
 
 def latest_position_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +169,22 @@ def scan_positions_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_POSITIONS_SPLIT_SQL = "SELECT * FROM map_positions"
+
+
+def map_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored map point lies from its vehicle's latest earlier observation."""
+    return drift.map_drift(map_points(spark, data_dir), silver(spark, data_dir))
+
+
+MAP_DRIFT_SQL = f"""
+WITH p AS (SELECT id, vehicle_id, timestamp AT TIME ZONE 'UTC' AS t, x, y FROM ({_PARSED_POINTS})),
+s AS (SELECT vehicle_number, timestamp, longitude::DOUBLE AS lon, latitude::DOUBLE AS lat FROM silver_gps
+      WHERE vehicle_number IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL AND NOT (longitude = 0 AND latitude = 0)),
+a AS (SELECT p.id, max(s.timestamp) AS at FROM p JOIN s ON s.vehicle_number = p.vehicle_id
+      AND s.timestamp BETWEEN p.t - INTERVAL 10 MINUTE AND p.t GROUP BY p.id)
+SELECT p.id, p.vehicle_id, any_value(a.at) AS observed_at,
+       min(CASE WHEN NOT (x = 0 AND y = 0) THEN 2 * 6371008.8 * asin(sqrt(pow(sin(radians(lat - y) / 2), 2)
+           + cos(radians(lat)) * cos(radians(y)) * pow(sin(radians(lon - x) / 2), 2))) END) AS drift_m
+FROM p LEFT JOIN a USING (id) LEFT JOIN s ON s.vehicle_number = p.vehicle_id AND s.timestamp = a.at
+GROUP BY p.id, p.vehicle_id
+"""

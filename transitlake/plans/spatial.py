@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators import clusters as C
-from transitlake.operators import shapes
+from transitlake.operators import service_area, shapes
 from transitlake.operators import spatial as G
 from transitlake.plans.observations import silver
 
@@ -134,3 +134,8 @@ def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route direction's inferred path as ordered vertices and a WKT line."""
     return shapes.route_shapes(silver(spark, data_dir))
+
+
+def route_service_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest convex shape around all positions of each route, and its size."""
+    return service_area.route_service_area(silver(spark, data_dir))

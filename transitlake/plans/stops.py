@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.operators import stops
+from transitlake.operators import speed_profile, stops
 from transitlake.plans.movement import FIX_TIMES
 from transitlake.plans.observations import STOP_DWELL_SESSIONS_SQL
 from transitlake.plans.spatial import STOP_POINTS
@@ -23,6 +23,11 @@ def stop_dwell_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.stop_dwell_by_cluster(traces(spark, data_dir))
 
 
+def route_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed along each route's path by hour of day, to find slow segments."""
+    return speed_profile.route_speed_profile(traces(spark, data_dir))
+
+
 def stop_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between consecutive stops over all trips, as the basis of a realistic timetable."""
     return stops.stop_travel_times(traces(spark, data_dir))
