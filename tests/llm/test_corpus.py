@@ -135,6 +135,32 @@ def test_repeated_paragraphs(spark):
     assert [got[i].text for i in range(1, 6)] == [rows[0][1], "d\ne", "", "f\ng", rows[4][1]]
 
 
+def plain_repeats(texts):
+    """Each text without the lines that three-line windows of earlier texts cover, window by window."""
+    seen, out = set(), []
+    for text in texts:
+        lines = [piece for line in re.findall(r"[^\n]*\n|[^\n]+", text) for piece in re.findall(r"(?:[^\S\n]*\S+){1,25}[^\S\n]*\n?|\s+", line)]
+        assert "".join(lines) == text
+        gone = set()
+        for i in range(max(1, len(lines) - 2)):
+            window = "\n".join(line.rstrip("\n") for line in lines[i : i + 3])
+            if re.search(r"\w", window):
+                gone |= set(range(i, i + 3)) if window in seen else set()
+                seen.add(window)
+        left = "".join(line for i, line in enumerate(lines) if i not in gone)
+        out.append(left if text.endswith("\n") or not gone else re.sub(r"\n\Z", "", left))
+    return out
+
+
+@pytest.mark.parametrize("words", [1, 12, 49, 50, 51, 52, 120])
+def test_repeated_lines_of_all_lengths(spark, words):
+    random = np.random.default_rng(words)
+    passages = [" ".join(f"p{i}x{j}" for j in range(words)) for i in range(6)]
+    texts = ["\n".join([f"own {i}", *(passages[j] for j in random.integers(0, 6, 5)), f"end {i}"]) for i in range(12)] + passages
+    got = by_id(repeated_lines.without_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [got[i].text for i in range(len(texts))] == plain_repeats(texts)
+
+
 def test_benchmark_windows(spark, odd_rows):
     item = " ".join(f"q{i}" for i in range(40))
     near = item.replace("q39", "other")
@@ -168,37 +194,24 @@ def test_fingerprints(spark, odd_rows):
     assert abs(row[0] - 0.25) < 0.06 and row[1] == 1
 
 
-def test_short_texts_compare_exactly(spark):
+@pytest.mark.parametrize("words", [30, 68, 69, 400])
+def test_likeness_estimates_of_all_lengths(spark, words):
     from pyspark.sql import functions as F
 
-    rows = [(" ".join(f"s{i}x{j}" for j in range(12)), " ".join([*(f"s{i}x{j}" for j in range(11)), "end"])) for i in range(50)]
+    cut = words - words // 8
+    rows = [(" ".join(f"s{i}x{j}" for j in range(words)), " ".join([*(f"s{i}x{j}" for j in range(cut)), *(f"t{i}x{j}" for j in range(cut, words))])) for i in range(300)]
     pair = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
-    got = pair.select(fingerprints.likeness(F.col("fa"), F.col("fb")), fingerprints.containment(F.col("fa"), F.col("fb"))).collect()
-    assert all(tuple(r) == pytest.approx((7 / 9, 7 / 8)) for r in got)
-
-
-def plain_components(texts, length, percent=80):
-    sets = {}
-    for i, t in texts.items():
-        w = WORDS.findall(plain_lower(t))
-        sets[i] = {tuple(w[j : j + length]) for j in range(len(w) - length + 1)} or ({tuple(w)} if w else set())
-    root = {i: i for i in texts}
-
-    def find(i):
-        while root[i] != i:
-            i = root[i]
-        return i
-
-    ids = sorted(i for i in texts if sets[i])
-    for n, a in enumerate(ids):
-        for b in ids[:n]:
-            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                x, y = sorted((find(a), find(b)))
-                root[y] = x
-    return {i: (len(sets[i]), find(i), find(i) == i) for i in texts}
+    got = np.array(pair.select(fingerprints.likeness(F.col("fa"), F.col("fb")), fingerprints.containment(F.col("fa"), F.col("fb"))).collect())
+    shared, every = cut - 4, words - 4
+    assert np.allclose(got.mean(0), [shared / (2 * every - shared), shared / every], atol=0.05)
+    # Of a text and its first half together, the text's fingerprint is left.
+    both = fingerprints.with_fingerprint(pair.withColumn("half", F.array_join(F.slice(F.split("a", " "), 1, words // 2), " ")), "half", "fh")
+    assert both.where(fingerprints.merged(F.col("fa"), F.col("fh")) != F.col("fa")).count() <= 0.02 * len(rows)
+    joined = fingerprints.with_fingerprint(pair.select("fa", "fb", F.concat_ws(" ", "a", "b").alias("text")))
+    missing = F.array_except(F.split(fingerprints.merged(F.col("fa"), F.col("fb")), " "), F.split("fingerprint", " "))
+    assert joined.where(F.size(missing) > 0).count() <= 0.02 * len(rows)
 
 
-@pytest.mark.parametrize("shingles_in_a_task", [near_duplicates.FAMILY_SHINGLES, 2000])
 def test_near_duplicates(spark, odd, odd_rows, monkeypatch, shingles_in_a_task):
     monkeypatch.setattr(near_duplicates, "FAMILY_SHINGLES", shingles_in_a_task)
     copies = [(2000 + i, " ".join(f"v{j}" if j != 7 * i else "cut" for j in range(300))) for i in range(30)]

@@ -1,15 +1,14 @@
 """Document fingerprints: the word shingles whose hash lies below a fixed fraction.
 
-Every long text keeps the same fraction of its shingles, so a fingerprint grows
-with its text and a shorter text can be found inside a longer one.  A short text
-keeps all of them, so two short texts compare exactly.  Beside a long text only
-that fraction of a short one counts: with fewer than about 20 words it is often
-empty, and the estimate is then 0 and says nothing.
+Every text keeps the same fraction of its shingles, so a fingerprint grows with
+its text, a shorter text can be found inside a longer one, and the fingerprint of
+several texts together follows from theirs.  A text with no shingle below the
+fraction keeps its smallest, which only tells whether two such texts are equal.
+That is rare from about 20 words on.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,18 +21,14 @@ from transitlake.llm.words import shingle_sets
 
 WORDS = 5
 #: One in 2**FRACTION_BITS shingles is kept.
-FRACTION_BITS = 3
-#: Texts of up to so many shingles keep all of them.
-SHORT = 64
+FRACTION_BITS = 2
 HASH_BYTES = 6
 
 
 def fingerprint(shingles: np.ndarray) -> str:
-    short = len(shingles) <= SHORT
-    kept = shingles if short else shingles[shingles < np.uint64(2 ** (64 - FRACTION_BITS))]
-    packed = kept.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-    whole = hashlib.blake2b(shingles.tobytes(), digest_size=8).hexdigest() + "=" * short
-    return f"{whole} {packed.hex(' ', HASH_BYTES)}" if packed else whole
+    """The fingerprint of a text's distinct shingles, given in ascending order."""
+    kept = shingles[: max(1, int(np.searchsorted(shingles, np.uint64(2 ** (64 - FRACTION_BITS)))))]
+    return kept.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes().hex(" ", HASH_BYTES)
 
 
 def fingerprints(texts: pa.Array) -> pa.Array:
@@ -50,33 +45,31 @@ def _added(column: str, into: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def with_fingerprint(df: DataFrame, column: str = "text", into: str = "fingerprint") -> DataFrame:
-    """``df`` with the fingerprint of a text column: a digest of all its shingles, with
-    "=" after it if all are kept, then the kept shingle hashes in ascending
-    order, parted by spaces.
+    """``df`` with the fingerprint of a text column: the kept shingle hashes in ascending order, parted by spaces.
 
-    Null counts as empty; texts without words share one fingerprint.  A column
-    named ``into`` is replaced.
+    Null counts as empty; texts without words have an empty fingerprint.  A
+    column named ``into`` is replaced.
     """
     df = df.drop(into)
     schema = T.StructType([*df.schema, T.StructField(into, T.StringType())])
     return df.mapInArrow(_added(column, into), schema)
 
 
-def _hashes(c: Column) -> Column:
-    return F.slice(F.split(c, " "), 2, 2**31 - 1)
+def _below(c: Column) -> Column:
+    """The hashes below the fraction."""
+    return F.filter(F.split(c, " "), lambda h: (h < f"{2 ** (8 - FRACTION_BITS):02x}") & (h != ""))
 
 
-def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
-    """The hashes of both that were kept by the same rule."""
-    short = lambda c: F.substring(c, 17, 1) == "="
-    fraction = lambda c: F.filter(_hashes(c), lambda h: h < f"{2 ** (8 - FRACTION_BITS):02x}")
-    kept = lambda c, other: F.when(short(c) & ~short(other), fraction(c)).otherwise(_hashes(c))
-    return kept(a, b), kept(b, a)
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two fingerprinted texts' shingles together."""
+    below = F.array_sort(F.array_union(_below(a), _below(b)))
+    smallest = F.least(F.when(a != "", a), F.when(b != "", b))
+    return F.when(F.size(below) > 0, F.array_join(below, " ")).otherwise(F.coalesce(smallest, F.lit("")))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated shared part (0 to 1) of all shingles of two fingerprinted texts."""
-    x, y = _comparable(a, b)
+    x, y = _below(a), _below(b)
     shared = F.size(F.array_intersect(x, y))
     every = F.size(x) + F.size(y) - shared
     return F.when(a == b, 1.0).when(every == 0, 0.0).otherwise(shared / every)
@@ -84,5 +77,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated part (0 to 1) of ``a``'s shingles that ``b`` has too, whatever the length of ``b``."""
-    x, y = _comparable(a, b)
+    x, y = _below(a), _below(b)
     return F.when(a == b, 1.0).when(F.size(x) == 0, 0.0).otherwise(F.size(F.array_intersect(x, y)) / F.size(x))
