@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import stored
@@ -71,7 +71,7 @@ def flight(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) ->
 
 
 def landing(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, wanted: float) -> None:
-    """Settle what the flight left, then exchange documents while that brings the words nearer to ``wanted``.
+    """Settle what the flight left, then add, drop and exchange documents while that brings the words nearer to ``wanted``.
 
     For the LAST smallest documents with words every choice is tried.
     """
@@ -84,6 +84,19 @@ def landing(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, w
         if change and abs(off - change) < abs(off):
             chance[i] = 1 - chance[i]
             off -= change
+    for _ in range(LAST):
+        # Of all pairs, exchange the two whose sizes differ by what is off.
+        taken, out = np.flatnonzero(chance == 1), by_size[::-1][chance[by_size[::-1]] == 0]
+        if not len(taken) or not len(out):
+            break
+        at = np.searchsorted(size[out], size[taken] + off)[:, None] + [-1, 0]
+        left = np.abs(off + size[taken][:, None] - size[out[np.clip(at, 0, len(out) - 1)]])
+        pair = np.unravel_index(left.argmin(), left.shape)
+        if left[pair] >= abs(off):
+            break
+        new = out[np.clip(at[pair], 0, len(out) - 1)]
+        off += float(size[taken[pair[0]]] - size[new])
+        chance[taken[pair[0]]], chance[new] = 0, 1
     last = by_size[size[by_size] > 0][-LAST:]
     choices = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
     chance[last] = choices[np.argmin(np.abs(off + chance[last] @ size[last] - choices @ size[last]))]
@@ -103,6 +116,12 @@ def _settled(seed: int):
     return settle
 
 
+def _key() -> Column:
+    """A hash of a row; nulls count, so that a value doesn't pass for that of another column."""
+    columns = ["doc_id", "source", "text"]
+    return F.xxhash64(*[F.isnull(c) for c in columns], *columns).alias("key")
+
+
 def mixture(documents: DataFrame, seed: int = 1) -> DataFrame:
     """(key, copy, doc_id, source, size, source_size, target, times) for each row of ``documents`` (doc_id, source, text).
 
@@ -111,7 +130,7 @@ def mixture(documents: DataFrame, seed: int = 1) -> DataFrame:
     mix; ``key`` is a hash of the row, and equal rows are told apart by number.
     """
     size = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
-    rows = documents.select(F.xxhash64("doc_id", "source", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    rows = documents.select(_key(), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
     rows = stored(rows.groupBy("key", "doc_id", "source", "size").agg(F.count("*").alias("copies")).select("key", "doc_id", "source", "size", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")), "sizes")
     targets = stored(source_targets(rows), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -134,10 +153,9 @@ def mixture(documents: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def mixed(documents: DataFrame, seed: int = 1) -> DataFrame:
-    """``documents`` with each row as often as the mix takes it, which may be never."""
+    """``documents`` with each row as often as the mix takes it, which may be never; other columns may have any name."""
     times = mixture(documents, seed).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("copy", "times"))).alias("taken"))
-    rows = documents.withColumn("key", F.xxhash64("doc_id", "source", "text")).join(times, "key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    times = F.col("taken")[F.col("copy") - 1]["times"].cast("int")
-    rows = rows.withColumn("copy", copy).withColumn("times", times).where("times > 0")
-    return rows.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(documents.columns)
+    rows = documents.select(_key(), F.struct("*").alias("row")).join(times, "key")
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    times = F.get("taken", F.col("copy") - 1)["times"].cast("int")
+    return rows.withColumn("times", times).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time")).select("row.*")
