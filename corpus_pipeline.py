@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.llm import benchmark_passages, mixing, near_duplicates, quality, token_files
 from transitlake.llm.queries import TOKENIZER, good
@@ -18,7 +19,10 @@ from transitlake.llm.storage import stored
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model expects to be of the best grade."""
     grader = quality.fit_grader(documents, quality.grades(spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return quality.graded(documents, grader).where(good()).select(documents.columns)
+    # The grader's columns may be named like the documents' own.
+    own = [c for c in documents.columns if c not in ("doc_id", "text")]
+    graded = quality.graded(documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *own).alias("own")), grader)
+    return graded.where(good()).select(*[F.col("own")[c].alias(c) if c in own else c for c in documents.columns])
 
 
 def keep_distinct(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
