@@ -341,3 +341,36 @@ def test_dedup_keeps_only_the_last_while(spark):
         row = {"message_id": "m", "partition": 0, "offset": minute, "timestamp": at, "value_hash": str(minute % 60)}
         kept = pd.concat(run(("t", 0), iter([pd.DataFrame([row])]), state))
         assert len(kept) == 1 and len(state.get[0]) <= 5
+
+
+def test_silences_do_not_depend_on_micro_batches(spark, sf001, monkeypatch):
+    from tests.helpers import diff_rows, duck, duck_rows, spark_rows
+    from transitlake.plans import streams
+
+    monkeypatch.setattr(streams, "REPLAY_ROWS_PER_BATCH", 2_000)
+    got = spark_rows(streams.silent_vehicles(spark, sf001))
+    assert got and diff_rows(got, duck_rows(duck(sf001), streams.SILENT_VEHICLES_SQL)) is None
+
+
+def test_unlanded_snapshots_across_restarts(spark):
+    """Made-up records: 2 and 7 never arrive, 4 only as its copy 5, and 8 half an hour late."""
+    from transitlake.streaming.reconcile import unlanded_snapshots
+
+    lake = new_lake(spark, "t_unlanded")
+    t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
+    record = lambda n, minute, value: (None, value, "gps_feed", 0, n, t0 + dt.timedelta(minutes=minute), 0)
+    sent = [record(n, 5 * n, b"4" if n == 5 else str(n).encode()) for n in range(12)]
+    came = [r for r in sent if r[4] not in (2, 4, 7, 8)] + [record(8, 70, b"8")]
+    for lead in (0, 1):
+        for part in range(4):
+            for name, rows in (("published", sent), ("topic", came)):
+                # One stream runs ahead of the other.
+                at = part - (lead if name == "topic" else 0)
+                now = [r for r in rows if at >= 0 and 20 * at <= (r[5] - t0).seconds / 60 < (20 * at + 20 if part < 3 else 600)]
+                now += [record(99, 300, b"end")] if part == 3 else []
+                _records(spark, now).coalesce(1).write.mode("append").parquet(lake.path(f"{name}{lead}"))
+            streams = (read_messages(spark, lake.path(f"{name}{lead}"), start="earliest") for name in ("published", "topic"))
+            unlanded_snapshots(*streams).writeStream.format("parquet").option("checkpointLocation", lake.checkpoint(f"u{lead}")).option(
+                "path", lake.path(f"out{lead}")).trigger(**CAUGHT_UP).start().awaitTermination()
+        found = sorted(r.message_id for r in spark.read.parquet(lake.path(f"out{lead}")).collect())
+        assert found == ["gps_feed-0-2", "gps_feed-0-7", "gps_feed-0-8"]

@@ -18,20 +18,20 @@ from transitlake.sources.files import set_modification_times
 ROWS_PER_FILE = 1_000_000
 
 
-def stage_versions(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+def stage_versions(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, by: str = "batch_id") -> list[str]:
     """Write ``rows`` to ``folder`` in files of whole, contiguous version runs, ordered for replay.
 
-    Range partitioning on ``batch_id`` never splits a version and gives each
-    file a contiguous run of versions.
+    Range partitioning on ``by`` never splits a version and gives each file a
+    contiguous run of versions; any other column can stand for the version.
     """
     spark = rows.sparkSession
     files = max(1, -(-rows.count() // rows_per_file))
-    rows.repartitionByRange(files, "batch_id").sortWithinPartitions("batch_id").write.mode(
+    rows.repartitionByRange(files, by).sortWithinPartitions(by).write.mode(
         "errorifexists"
     ).parquet(folder)
     first = (
         spark.read.parquet(folder).groupBy(F.input_file_name().alias("file"))
-        .agg(F.min("batch_id").alias("first_version")).collect()
+        .agg(F.min(by).alias("first_version")).collect()
     )
     ordered = [r["file"] for r in sorted(first, key=lambda r: r["first_version"])]
     start_ms = int(time.time() * 1000) - 1000 * (len(ordered) + 1)
