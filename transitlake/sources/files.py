@@ -55,19 +55,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds any Parquet data file, at any depth."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
-            return True
-    return False
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """A file stream over a Parquet table given as a folder or as a single file.
 
