@@ -114,6 +114,16 @@ def test_licence_query(spark, odd, odd_rows, tmp_path):
             assert row.base_labels == ",".join(sorted(base)) and base <= set(row.labels.split(",")) | {""} and 0 <= row.score <= 1
 
 
+def test_every_licence_is_found_in_a_longer_text(spark):
+    made = [("own", " ".join(f"clause{i}" for i in range(3_000))), ("short", "use this freely or not at all")]
+    for templates in (licences.TEMPLATES, made):
+        rows = [(i, f"Copyright someone.\n{text.upper()}\nint main() {{}}") for i, (_, text) in enumerate(templates)]
+        got = by_id(licences.licence_spans(spark.createDataFrame(rows, "doc_id long, text string"), templates))
+        assert all(label in {s.label for s in got[i].spans} for i, (label, _) in enumerate(templates))
+    assert got[0].spans[0].covered == 1 and [len(r.spans) for r in got.values()] == [1, 1]
+    assert by_id(licences.licence_spans(spark.createDataFrame(rows, "doc_id long, text string"), []))[0].spans == []
+
+
 def test_licence_templates_are_found_with_changes(spark):
     words = licences.TEMPLATES[0][1].split()
     changed = " ".join(words[:20] + ["new", "words"] + words[22:])
