@@ -86,3 +86,28 @@ def trip_delay_progression(observations: DataFrame) -> DataFrame:
         F.col("last_delay").alias("from_delay"), F.col("delay").alias("to_delay"),
         (F.col("delay").cast("bigint") - F.col("last_delay")).alias("delay_change"),
     )
+
+
+def observed_timetable(observations: DataFrame) -> DataFrame:
+    """How long after its start a trip usually reaches each stop, per route, direction and hour of its start.
+
+    A trip reaches a stop with its first halt there.  Fixes count in seconds
+    of the service day, so one below the start time belongs to the day after.
+    """
+    route = ["transport", "route", "direction_type"]
+    known = F.col("trip_id").isNotNull() & F.col("measurement_time").between(0, 86_399) & F.col("trip_start_minutes").between(0, 1_439)
+    for c in route:
+        known &= F.col(c).isNotNull()
+    offset = F.pmod(F.col("measurement_time") - 60 * F.col("trip_start_minutes"), F.lit(86_400))
+    halts = observations.where((F.col("speed") == 0) & known).select(*route, "trip_id", "trip_start_minutes", offset.alias("offset"), *_position())
+    # Folded by position first, so that long halts cross the shuffle once.
+    halts = halts.groupBy(*route, "trip_id", "trip_start_minutes", "lon", "lat").agg(F.min("offset").alias("offset"))
+    reached = halts.join(clustered_points(observations), ["lon", "lat"]).groupBy(
+        *route, "trip_id", "trip_start_minutes", "anchor_lon", "anchor_lat"
+    ).agg(F.min("offset").alias("offset"))
+    hour = F.floor(F.col("trip_start_minutes") / 60).cast("int").alias("hour")
+    stops = reached.groupBy(*route, hour, "anchor_lon", "anchor_lat").agg(
+        F.count(F.lit(1)).alias("trips"), F.median("offset").alias("median_offset")
+    )
+    order = Window.partitionBy(*route, "hour").orderBy("median_offset", "anchor_lon", "anchor_lat")
+    return stops.select(*route, "hour", F.row_number().over(order).alias("stop_no"), "anchor_lon", "anchor_lat", "trips", "median_offset")

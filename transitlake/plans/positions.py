@@ -9,8 +9,9 @@ from transitlake.operators import drift
 from transitlake.operators import positions as Pos
 from transitlake.plans.observations import silver
 from transitlake.session import new_run_dir, use_utc
-from transitlake.sources.jdbc import read_positions_split
+from transitlake.sources import jdbc, layout
 from transitlake.sources.tables import read_table
+from transitlake.streaming.lake import new_lake
 
 
 def map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +166,34 @@ def scan_positions_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The relational database is not reachable here, so its Parquet copy stands
     in; ``read_positions_jdbc`` is the same split against the database.
     """
-    return read_positions_split(map_positions(spark, data_dir), SPLIT_READS)
+    return jdbc.read_positions_split(map_positions(spark, data_dir), SPLIT_READS)
 
 
 SCAN_POSITIONS_SPLIT_SQL = "SELECT * FROM map_positions"
 
+COPY_READS = 16
+
+
+def copy_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions table copied into the lake through range reads of equal size: keys and rows of each read."""
+    positions = map_positions(spark, data_dir)
+    cuts = jdbc.key_cuts(positions, "id", COPY_READS)
+    table = jdbc.copy_table(spark, jdbc.read_ranges(positions, cuts), new_lake(spark, "positions_copy"), "map_positions")
+    return jdbc.read_summary(spark.table(table), cuts)
+
+
+LAYOUT_ROWS_PER_FILE = 50_000
+
+
+def kept_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map points appended day by day to a table kept in order of place: points and files of each map cell."""
+    points = map_points(spark, data_dir).withColumn("date", F.to_date("timestamp"))
+    root = new_run_dir(spark, "map_layout")
+    for day in points.select("date").distinct().orderBy("date").collect():
+        arrived = points.where(F.col("date").eqNullSafe(F.lit(day["date"]))).drop("date")
+        layout.append_points(spark, root, arrived, str(day["date"]), LAYOUT_ROWS_PER_FILE)
+    return layout.files_by_cell(layout.read_layout(spark, root))
+
 
 def map_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored map point lies from its vehicle's latest earlier observation."""

@@ -38,6 +38,11 @@ def trip_delay_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.trip_delay_progression(traces(spark, data_dir))
 
 
+def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable that vehicles keep in fact: the usual time from a trip's start to each stop, by route and hour."""
+    return stops.observed_timetable(traces(spark, data_dir))
+
+
 _POINTS = STOP_POINTS.replace("silver_gps", "vehicle_traces") + """,
 anchored AS (SELECT lon, lat, min((lon, lat)) OVER (PARTITION BY label) AS anchor
              FROM pts QUALIFY count(*) OVER (PARTITION BY label) >= 20)"""
@@ -80,3 +85,17 @@ SELECT b.trip_id, a.fix_time AS from_time, b.fix_time AS to_time, a.p[1] AS from
        CAST(b.delay AS BIGINT) - a.delay AS delay_change
 FROM numbered a JOIN numbered b ON a.trip_id = b.trip_id AND b.i = a.i + 1
 """
+
+OBSERVED_TIMETABLE_SQL = _POINTS + """,
+reached AS (SELECT transport, route, direction_type, trip_id, trip_start_minutes, anchor,
+                   min((measurement_time - 60 * trip_start_minutes + 86400) % 86400) AS o
+            FROM vehicle_traces JOIN anchored ON lon = CAST(longitude AS DOUBLE) AND lat = CAST(latitude AS DOUBLE)
+            WHERE speed = 0 AND measurement_time BETWEEN 0 AND 86399 AND trip_start_minutes BETWEEN 0 AND 1439
+              AND trip_id IS NOT NULL AND transport IS NOT NULL AND route IS NOT NULL AND direction_type IS NOT NULL
+            GROUP BY ALL),
+stops AS (SELECT transport, route, direction_type, trip_start_minutes // 60 AS hour, anchor, count(*) AS trips, median(o) AS m
+          FROM reached GROUP BY ALL)
+SELECT transport, route, direction_type, hour,
+       row_number() OVER (PARTITION BY transport, route, direction_type, hour ORDER BY m, anchor) AS stop_no,
+       anchor[1] AS anchor_lon, anchor[2] AS anchor_lat, trips, m AS median_offset FROM stops
+"""
