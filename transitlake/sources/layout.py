@@ -6,7 +6,7 @@ whose stretch gets new points, and splits those that grow beyond the limit into
 even parts, so every file but a table's first stays at least half full.  A
 point's cell therefore lies in few files, however many appends there were.
 
-``<root>/files`` has one folder per file, ``<root>/index`` one table per version
+``<root>/files`` has one folder per file, ``<root>/index`` one list per version
 with the stretch, size and bounds of that version's files.  A version counts
 once its empty marker in ``<root>/versions`` exists, which is made in one step:
 readers see the table before or after an append, and one that failed leaves
@@ -15,19 +15,21 @@ nothing to see.  Files that an append replaced stay for those who still read the
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.geo import GRID_CELL_DEG, grid_cell
 from transitlake.session import run_id
-from transitlake.sources.files import file_system, names, put_text
+from transitlake.sources.files import file_system, get_text, names, put_text
 from transitlake.sources.locks import sole_writer
 
 ROWS_PER_FILE = 1_000_000
 _CELL_BITS, _INNER_BITS = 16, 15
-_INDEX = "run string, piece long, first long, rows long, west double, south double, east double, north double"
 
 
 def _spread(bits: np.ndarray) -> np.ndarray:
@@ -60,11 +62,12 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
     return sorted((int(number), run, append) for number, run, append in found)
 
 
-def _index(spark: SparkSession, root: str, versions: list[tuple[int, str, str]]) -> DataFrame:
-    return spark.read.schema(_INDEX).parquet(f"{root}/index/{versions[-1][1]}") if versions else spark.createDataFrame([], _INDEX)
+def _index(spark: SparkSession, root: str, versions: list[tuple[int, str, str]]) -> list[dict]:
+    """The files of the last version, in order of place."""
+    return [json.loads(line) for line in get_text(spark, f"{root}/index", versions[-1][1]).splitlines()] if versions else []
 
 
-def _read(spark: SparkSession, root: str, files: list) -> DataFrame:
+def _read(spark: SparkSession, root: str, files: list[dict]) -> DataFrame:
     """The rows of some files, with ``run`` and ``piece``, which name the file."""
     return spark.read.option("basePath", f"{root}/files").parquet(*[f"{root}/files/run={f['run']}/piece={f['piece']}" for f in files])
 
@@ -76,7 +79,7 @@ def read_layout(spark: SparkSession, root: str, box: tuple[float, float, float,
     files that may hold any.  The table must have had an append.
     """
     root = root.rstrip("/")
-    every = _index(spark, root, _versions(spark, root)).collect()
+    every = _index(spark, root, _versions(spark, root))
     if not every:
         raise ValueError(f"nothing was appended to {root} yet")
     if box is None:
@@ -87,6 +90,25 @@ def read_layout(spark: SparkSession, root: str, box: tuple[float, float, float,
     return points.where(F.col("x").between(west, east) & F.col("y").between(south, north))
 
 
+def _split(rows: DataFrame, folder: str, total: int, rows_per_file: int) -> DataFrame:
+    """``rows`` with the ``piece`` of their stretch (``target``): even pieces of at most ``rows_per_file`` rows.
+
+    The rows are ordered once and stored in ``folder``, so that each one's
+    position in its stretch can be counted.
+    """
+    # The row number lets any number of points in one place spread over tasks.
+    order = ["target", "place", "row"]
+    ordered = rows.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(-(-total // (4 * rows_per_file)), *order).sortWithinPartitions(*order)
+    ordered.drop("row").withColumn("at", F.monotonically_increasing_id()).write.parquet(folder)
+    ordered = rows.sparkSession.read.parquet(folder).withColumn("task", F.shiftright("at", 33))
+    sizes = ordered.groupBy("target", "task").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first_at"))
+    sizes = sizes.selectExpr("target", "task", "first_at", "sum(n) over (partition by target order by task) - n as before", "sum(n) over (partition by target) as whole")
+    part = F.expr(f"(before + at - first_at) * ceil(whole / {rows_per_file}) div whole")
+    # No stretch has more pieces than this, which keeps the numbers of its pieces apart from others'.
+    most = F.lit(-(-total // rows_per_file)).cast("long")
+    return ordered.join(sizes, ["target", "task"]).withColumn("piece", F.col("target") * most + part)
+
+
 def append_points(spark: SparkSession, root: str, points: DataFrame, append: str, rows_per_file: int = ROWS_PER_FILE, cell_deg: float = GRID_CELL_DEG) -> bool:
     """Let ``points`` (x, y and any other columns but place, run and piece) join the table in ``root``.
 
@@ -99,7 +121,7 @@ def append_points(spark: SparkSession, root: str, points: DataFrame, append: str
         versions = _versions(spark, root)
         if append in {name for _, _, name in versions}:
             return False
-        files = _index(spark, root, versions).orderBy("first", "rows").collect()
+        files = _index(spark, root, versions)
         starts = np.array([f["first"] for f in files[1:]], np.int64)
 
         @F.pandas_udf("place long, target int")
@@ -115,33 +137,27 @@ def append_points(spark: SparkSession, root: str, points: DataFrame, append: str
         if not grown:
             return False
         if files:
-            numbers = spark.createDataFrame([(files[t]["run"], files[t]["piece"], t) for t in grown], "run string, piece long, target int")
+            numbers = spark.createDataFrame(pa.Table.from_pylist([{"run": files[t]["run"], "piece": files[t]["piece"], "target": t} for t in grown]))
+            numbers = numbers.withColumn("target", F.col("target").cast("int"))
             rows = rows.unionByName(_read(spark, root, [files[t] for t in grown]).join(numbers, ["run", "piece"]).drop("run", "piece"))
-        total = sum(grown.values()) + sum(files[t]["rows"] for t in grown if files)
-
-        # Ordered once and kept, so that each row's position in its stretch can be counted.
-        # The row number lets any number of points in one place spread over tasks.
-        tasks = -(-total // (4 * rows_per_file))
-        order = ["target", "place", "row"]
-        ordered = rows.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        ordered.drop("row").withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{root}/ordered/{run}")
-        ordered = spark.read.parquet(f"{root}/ordered/{run}").withColumn("task", F.shiftright("at", 33))
-        sizes = ordered.groupBy("target", "task").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first_at"))
-        sizes = sizes.selectExpr("target", "task", "first_at", "sum(n) over (partition by target order by task) - n as before", "sum(n) over (partition by target) as whole")
-        part = F.expr(f"(before + at - first_at) * ceil(whole / {rows_per_file}) div whole")
-        # A stretch has at most so many parts, which keeps the numbers of its parts apart from others'.
-        most = -(-total // rows_per_file)
-        pieces = ordered.join(sizes, ["target", "task"]).withColumn("piece", F.col("target") * F.lit(most).cast("long") + part)
-        pieces = pieces.select(*points.columns, "place", "piece").repartition("piece").sortWithinPartitions("piece", "place")
+        sizes = {t: n + (files[t]["rows"] if files else 0) for t, n in grown.items()}
+        total = sum(sizes.values())
+        if max(sizes.values()) > rows_per_file:
+            rows = _split(rows, f"{root}/ordered/{run}", total, rows_per_file)
+        else:
+            rows = rows.withColumn("piece", F.col("target").cast("long"))
+        pieces = rows.select(*points.columns, "place", "piece").repartition("piece").sortWithinPartitions("piece", "place")
         pieces.write.partitionBy("piece").parquet(f"{root}/files/run={run}")
 
         bounds = [F.min("x").alias("west"), F.min("y").alias("south"), F.max("x").alias("east"), F.max("y").alias("north")]
-        new = spark.read.parquet(f"{root}/files/run={run}").groupBy("piece").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows"), *bounds)
-        new = new.select(F.lit(run).alias("run"), "*").collect()
+        written = spark.read.schema(pieces.schema).parquet(f"{root}/files/run={run}")
+        new = written.groupBy("piece").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows"), *bounds)
+        new = [{"run": run, **f.asDict()} for f in new.collect()]
         if sum(f["rows"] for f in new) != total:
             raise RuntimeError(f"files of {run} in {root} hold other points than were given; the table is as it was")
         kept = [f for t, f in enumerate(files) if t not in grown]
-        spark.createDataFrame([tuple(f) for f in [*kept, *new]], _INDEX).coalesce(1).write.parquet(f"{root}/index/{run}")
+        index = sorted([*kept, *new], key=lambda f: (f["first"], f["rows"]))
+        put_text(spark, f"{root}/index", run, "\n".join(map(json.dumps, index)))
         path_of, fs = file_system(spark, root)
         for passing in ("arrived", "ordered"):
             fs.delete(path_of(f"{passing}/{run}"), True)
