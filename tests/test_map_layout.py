@@ -5,8 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from transitlake.operators.positions import with_grid_cells
-from transitlake.plans.positions import kept_map_layout, map_points
 from transitlake.session import new_run_dir
 from transitlake.sources import layout
 
@@ -74,11 +72,3 @@ def test_no_points_store_nothing(spark):
     assert not layout.append_points(spark, root, spark.createDataFrame([], SCHEMA), "a")
     with pytest.raises(ValueError):
         layout.read_layout(spark, root)
-
-
-def test_job_keeps_every_map_point(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    cells = kept_map_layout(spark, folder).collect()
-    given = with_grid_cells(map_points(spark, folder)).groupBy("cell_x", "cell_y").count().collect()
-    assert {(c["cell_x"], c["cell_y"]): c["points"] for c in cells} == {(g["cell_x"], g["cell_y"]): g["count"] for g in given}
-    assert all(1 <= c["files"] <= 2 + c["points"] / 25_000 for c in cells)

@@ -9,7 +9,7 @@ from transitlake.operators import drift
 from transitlake.operators import positions as Pos
 from transitlake.plans.observations import silver
 from transitlake.session import new_run_dir, use_utc
-from transitlake.sources import jdbc, layout
+from transitlake.sources import jdbc
 from transitlake.sources.tables import read_table
 from transitlake.streaming.lake import new_lake
 
@@ -182,19 +182,6 @@ def copy_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.read_summary(spark.table(table), cuts)
 
 
-LAYOUT_ROWS_PER_FILE = 50_000
-
-
-def kept_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map points appended day by day to a table kept in order of place: points and files of each map cell."""
-    points = map_points(spark, data_dir).withColumn("date", F.to_date("timestamp"))
-    root = new_run_dir(spark, "map_layout")
-    for day in points.select("date").distinct().orderBy("date").collect():
-        arrived = points.where(F.col("date").eqNullSafe(F.lit(day["date"]))).drop("date")
-        layout.append_points(spark, root, arrived, str(day["date"]), LAYOUT_ROWS_PER_FILE)
-    return layout.files_by_cell(layout.read_layout(spark, root))
-
-
 def map_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored map point lies from its vehicle's latest earlier observation."""
     return drift.map_drift(map_points(spark, data_dir), silver(spark, data_dir))
