@@ -374,3 +374,16 @@ def test_unlanded_snapshots_across_restarts(spark):
                 "path", lake.path(f"out{lead}")).trigger(**CAUGHT_UP).start().awaitTermination()
         found = sorted(r.message_id for r in spark.read.parquet(lake.path(f"out{lead}")).collect())
         assert found == ["gps_feed-0-2", "gps_feed-0-7", "gps_feed-0-8"]
+
+
+def test_long_histories_replay_in_few_micro_batches(spark):
+    from transitlake.streaming.replay import replay
+
+    lake = new_lake(spark, "t_replay_long")
+    rows = spark.range(400).selectExpr("id AS batch_id")
+    stream, partitions = replay(rows, lake.path("versions"), 10)
+    seen = []
+    (stream.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(r.batch_id for r in batch.collect())))
+     .option("checkpointLocation", lake.checkpoint("r")).trigger(**CAUGHT_UP).start().awaitTermination())
+    assert len(seen) <= 8 and sum(seen, []) == list(range(400))
+    assert partitions == max(5, spark.sparkContext.defaultParallelism)

@@ -4,6 +4,10 @@ The table is written as files that each hold a contiguous run of versions
 (``batch_id``), about ``rows_per_file`` rows each, and the files are given
 modification times in version order.  A file stream takes the oldest files
 first, so versions arrive in order, a few files per micro-batch.
+
+Every micro-batch opens and commits each partition of the state, however few
+rows it has.  So a long history is replayed in larger micro-batches and not in
+more of them, and its state has no more partitions than they need.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from transitlake.sources.files import set_modification_times
 
 ROWS_PER_FILE = 1_000_000
+MOST_BATCHES = 8
 
 
 def stage_versions(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, by: str = "batch_id") -> list[str]:
@@ -46,3 +51,16 @@ def read_versions(spark: SparkSession, folder: str, schema, files_per_batch: int
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
+
+
+def replay(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, by: str = "batch_id",
+           most_batches: int = MOST_BATCHES) -> tuple[DataFrame, int]:
+    """Stage ``rows`` in ``folder`` and stream them from there in at most ``most_batches`` micro-batches.
+
+    Also gives the partitions that the stream's shuffles and state need: one for
+    each file of a micro-batch, and enough for all cores.
+    """
+    files = stage_versions(rows, folder, rows_per_file, by)
+    files_per_batch = max(1, -(-len(files) // most_batches))
+    partitions = max(files_per_batch, rows.sparkSession.sparkContext.defaultParallelism)
+    return read_versions(rows.sparkSession, folder, rows.schema, files_per_batch), partitions
