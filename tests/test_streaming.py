@@ -387,3 +387,14 @@ def test_long_histories_replay_in_few_micro_batches(spark):
      .option("checkpointLocation", lake.checkpoint("r")).trigger(**CAUGHT_UP).start().awaitTermination())
     assert len(seen) <= 8 and sum(seen, []) == list(range(400))
     assert partitions == max(5, spark.sparkContext.defaultParallelism)
+
+
+def test_vehicle_state_reads_only_the_version_before(spark, sf001):
+    from transitlake.streaming.state import StateMerger
+
+    lake = new_lake(spark, "t_state_read")
+    merge = StateMerger(lake.path("state"))
+    for epoch in range(3):
+        merge(read_table(spark, sf001, "silver_gps"), epoch)
+    files = merge.previous(spark, 2).inputFiles()
+    assert files and all("_epoch=1/" in f for f in files)

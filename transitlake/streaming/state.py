@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.sources.files import exists
+from transitlake.sources.files import names
 
 STATE_COLUMNS = ["vehicle_number", "transport", "route", "longitude", "latitude", "speed", "delay_seconds",
                  "timestamp", "measurement_time"]
@@ -33,6 +33,15 @@ def latest_per_vehicle(rows: DataFrame) -> DataFrame:
     return best.select("vehicle_number", "_r.*")
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The stored versions, read off their folders' names."""
+    return [int(name.removeprefix("_epoch=")) for name in names(spark, path) if name.startswith("_epoch=")]
+
+
+def _version(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    return spark.read.parquet(f"{path}/_epoch={epoch}")
+
+
 class StateMerger:
     """``foreachBatch`` merge of a micro-batch into the state versions under ``path``."""
 
@@ -40,14 +49,8 @@ class StateMerger:
         self.path = path
 
     def previous(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        if not exists(spark, self.path):
-            return None
-        versions = spark.read.parquet(self.path)
-        older = versions.where(F.col("_epoch") < epoch)
-        top = older.agg(F.max("_epoch")).first()[0]
-        if top is None:
-            return None
-        return older.where(F.col("_epoch") == top).drop("_epoch")
+        older = [v for v in _versions(spark, self.path) if v < epoch]
+        return _version(spark, self.path, max(older)) if older else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -63,6 +66,4 @@ class StateMerger:
 
 def current_state(spark: SparkSession, path: str) -> DataFrame:
     """The latest state version."""
-    versions = spark.read.parquet(path)
-    top = versions.agg(F.max("_epoch")).first()[0]
-    return versions.where(F.col("_epoch") == top).select(*STATE_COLUMNS)
+    return _version(spark, path, max(_versions(spark, path))).select(*STATE_COLUMNS)
