@@ -222,6 +222,28 @@ def test_likeness_estimates_of_all_lengths(spark, words):
     assert joined.where(F.size(missing) > 0).count() <= 0.02 * len(rows)
 
 
+def plain_components(texts, length, percent=80):
+    sets = {}
+    for i, t in texts.items():
+        w = WORDS.findall(plain_lower(t))
+        sets[i] = {tuple(w[j : j + length]) for j in range(len(w) - length + 1)} or ({tuple(w)} if w else set())
+    root = {i: i for i in texts}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    ids = sorted(i for i in texts if sets[i])
+    for n, a in enumerate(ids):
+        for b in ids[:n]:
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                x, y = sorted((find(a), find(b)))
+                root[y] = x
+    return {i: (len(sets[i]), find(i), find(i) == i) for i in texts}
+
+
+@pytest.mark.parametrize("shingles_in_a_task", [near_duplicates.FAMILY_SHINGLES, 2000])
 def test_near_duplicates(spark, odd, odd_rows, monkeypatch, shingles_in_a_task):
     monkeypatch.setattr(near_duplicates, "FAMILY_SHINGLES", shingles_in_a_task)
     copies = [(2000 + i, " ".join(f"v{j}" if j != 7 * i else "cut" for j in range(300))) for i in range(30)]
