@@ -311,6 +311,29 @@ def test_one_row_near_the_pole_changes_no_other_result(spark, sf001):
         assert plain == more
 
 
+@pytest.mark.parametrize("lon,lat", [(25.28, 54.69), (-0.001, -0.001), (-70.5, -33.4)])
+def test_bunching_pairs_by_brute_force(spark, lon, lat):
+    from transitlake.functions.geo import haversine_m
+    from transitlake.operators.spatial import bunching_pairs
+
+    # Made-up positions some hundred metres around a place, with copies, missing keys and two positions for some vehicles.
+    rnd = random.Random(7)
+    rows = [(at, "bus", rnd.choice(["1", "2", None]), "a", rnd.choice([None, *range(40)]), lon + rnd.uniform(-0.01, 0.01), lat + rnd.uniform(-0.005, 0.005))
+            for at in (0, 60) for _ in range(150)]
+    silver = spark.createDataFrame(
+        rows + rows[:20] + [(0, "bus", "1", "a", 50, None, lat), (0, "bus", "1", "a", 51, 0.0, 0.0)],
+        "at long, transport string, route string, direction_type string, vehicle_number int, longitude double, latitude double",
+    ).select(F.timestamp_seconds("at").alias("timestamp"), "*").drop("at")
+    keys = ["timestamp", "transport", "route", "direction_type"]
+    place = lambda s: silver.select(*keys, F.col("vehicle_number").alias(f"vehicle_{s}"), F.col("longitude").alias(f"x_{s}"), F.col("latitude").alias(f"y_{s}"))
+    apart = haversine_m(F.col("y_a"), F.col("x_a"), F.col("y_b"), F.col("x_b"))
+    all_pairs = place("a").where("x_a != 0").join(place("b").where("x_b != 0"), keys).where("vehicle_a < vehicle_b")
+    want = all_pairs.groupBy(*keys, "vehicle_a", "vehicle_b").agg(F.min(apart).alias("distance_m")).where("distance_m <= 150")
+    got = sorted(tuple(r) for r in bunching_pairs(silver).collect())
+    assert len(got) > 50
+    assert got == sorted(tuple(r) for r in want.collect())
+
+
 def test_malformed_payloads_are_rejected_once(spark):
     from transitlake.operators.refine import reject_rows, classify_lines, message_lines
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators.positions import points_in_viewport, write_spatially_clustered
 from transitlake.operators.refine import refine
-from transitlake.plans import positions, tables
+from transitlake.plans import positions, spatial, tables
 from transitlake.session import new_run_dir
 from transitlake.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def test_as_of_read_pushes_the_version_filter(spark, sf001):
     assert "PushedFilters: [IsNotNull(batch_id), LessThanOrEqual(batch_id,1440)]" in plan
 
 
+def test_both_sides_of_close_pairs_share_one_scan(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reused exchanges then show before the run
+    try:
+        plan = _plan(spatial.bunching_pairs(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan") == 1
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_viewport_filter_reaches_the_clustered_scan(spark, sf001):
     plan = _plan(positions.points_in_viewport(spark, sf001))
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,25.19), LessThanOrEqual(x,25.37)" in plan

bunching_pairs: wider grid cells, fewer copies of each position

Symptom: finding close vehicles shuffled about 15 times the Parquet data it read; every position went to nine grid cells, and the table was scanned and de-duplicated twice.
Evidence: on 2.3 million observations the join's copied side alone wrote 532 of 752 MB of shuffle data.
Fix: cells are twice as wide as the distance, and a position is copied only to the cells to its right and above that lie within the distance, so each pair meets once. Both sides of the join start from one scan.
Effect: at 1 GB of input CPU 936 -> 514 s, shuffle 9.44 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 302 -> 321 MB; at 6 GB of input CPU 5873 -> 2231 s, shuffle 56.97 -> 22.45 GB, spill 31.46 -> 0.00 GB, read 2.14 -> 1.07 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 1132 -> 537 MB; with hot keys, at 1 GB of input CPU 932 -> 530 s, shuffle 9.44 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 302 -> 321 MB.

@@ -1,9 +1,9 @@
 """Spatial analytics over observations: grid maps, nearest vehicles, bunching.
 
 Pairs of nearby vehicles are found with a grid equi-join: each point is keyed
-by a cell at least as wide as the search distance and matched only against
-the 3 x 3 block of cells around it, so the join emits candidate pairs in
-proportion to the real close pairs instead of all pairs of a route.
+by a cell twice as wide as the search distance and matched only against the
+cells within that distance, so the join emits candidate pairs in proportion to
+the real close pairs instead of all pairs of a route.
 """
 
 from __future__ import annotations
@@ -85,31 +85,34 @@ def close_pairs(points: DataFrame, group_cols: list[str], id_col: str, distance_
 
     ``points`` has ``group_cols``, ``id_col`` and DOUBLE ``lon``, ``lat``.  Output:
     ``group_cols``, ``id_a < id_b`` and the smallest distance between their points.
-    Each latitude row has cells wide enough (``lon_cell_deg``) that every close
-    pair sits in the same or adjacent cells.
+    Cells are twice as wide and high as the distance, each latitude row's by its own
+    latitudes (``lon_cell_deg``).  A point meets its own cell and those cells to the
+    right and in the row above that lie within the distance, so each pair meets once
+    and most points are copied to few cells.
     """
-    dlat = lat_reach_deg(distance_m)
-    cell_x = lambda lon, row: F.floor(F.col(lon) / lon_cell_deg(distance_m, row, dlat)).cast("bigint")
-    keyed = points.select(
-        *group_cols, id_col, "lon", "lat",
-        cell_x("lon", F.floor(F.col("lat") / dlat)).alias("cx"),
-        F.floor(F.col("lat") / dlat).cast("bigint").alias("cy"),
-    )
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probe = keyed.select(
-        *group_cols, F.col(id_col).alias("id_a"), F.col("lon").alias("lon_a"), F.col("lat").alias("lat_a"),
-        F.explode(offsets).alias("o"), "cy",
-    ).select(
-        *group_cols, "id_a", "lon_a", "lat_a",
-        (cell_x("lon_a", F.col("cy") + F.col("o.dy")) + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-    )
-    build = keyed.select(
-        *group_cols, F.col(id_col).alias("id_b"), F.col("lon").alias("lon_b"), F.col("lat").alias("lat_b"), "cx", "cy"
+    # A little more than the distance, so that rounding parts no pair.
+    reach_m = distance_m * 1.000001
+    reach_lat = lat_reach_deg(reach_m)
+    height = 2 * reach_lat
+    lon, lat, reach_lon = F.col("lon"), F.col("lat"), F.col("reach_lon")
+    row = lambda lat: F.floor(lat / height)
+    column = lambda lon: F.floor(lon / (2 * reach_lon))
+    above = F.col("cy") > row(lat)
+    leftmost = F.when(above, lon - reach_lon).otherwise(lon)
+    cells = (
+        points.select(*group_cols, id_col, "lon", "lat", F.explode(F.sequence(row(lat), row(lat + reach_lat))).alias("cy"))
+        .withColumn("reach_lon", lon_cell_deg(reach_m, F.col("cy"), height))
+        .select("*", F.explode(F.sequence(column(leftmost), column(lon + reach_lon))).alias("cx"))
+        .withColumn("own", ~above & (F.col("cx") == column(lon)))
     )
+    side = lambda s: [*group_cols, "cx", "cy", F.col(id_col).alias(f"id_{s}"), F.col("lon").alias(f"lon_{s}"), F.col("lat").alias(f"lat_{s}")]
     # Both sides grow with the data: a shuffled sort-merge join, never a broadcast.
-    joined = probe.join(build.hint("merge"), on=[*group_cols, "cx", "cy"]).where(F.col("id_a") < F.col("id_b"))
+    joined = cells.select(*side("a"), "own").join(cells.where("own").select(*side("b")).hint("merge"), on=[*group_cols, "cx", "cy"])
+    # Two points of one cell meet twice; the meeting in order of their ids counts.
+    id_a, id_b = F.col("id_a"), F.col("id_b")
+    joined = joined.where((id_a < id_b) | (~F.col("own") & (id_a > id_b)))
     dist = haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    close = joined.select(*group_cols, "id_a", "id_b", dist.alias("distance_m")).where(F.col("distance_m") <= distance_m)
+    close = joined.select(*group_cols, F.least(id_a, id_b).alias("id_a"), F.greatest(id_a, id_b).alias("id_b"), dist.alias("distance_m")).where(F.col("distance_m") <= distance_m)
     return close.groupBy(*group_cols, "id_a", "id_b").agg(F.min("distance_m").alias("distance_m"))
 
 
