@@ -334,6 +334,32 @@ def test_bunching_pairs_by_brute_force(spark, lon, lat):
     assert got == sorted(tuple(r) for r in want.collect())
 
 
+def test_map_drift_by_brute_force(spark):
+    from transitlake.functions.geo import haversine_m
+    from transitlake.operators.drift import map_drift
+
+    # Made-up times close to each other and to full hours, exactly the tolerance apart for some, with copies and missing values.
+    rnd = random.Random(11)
+    place = lambda: (25.2 + rnd.random() / 10, 54.6 + rnd.random() / 10)
+    moment = lambda: rnd.choice([0.0, 3600.0, 7200.0]) + rnd.choice([-600, -1, -0.5, 0, 0.5, 600, rnd.uniform(-1500, 1500)])
+    seen = [(rnd.choice([1, 2, 3, None]), moment(), *rnd.choice([*[place()] * 4, (0.0, 0.0), (None, 54.6)])) for _ in range(80)]
+    seen += seen[:20] + [(v, t, *place()) for v, t, _, _ in seen[:20]]
+    silver = spark.createDataFrame(seen, "vehicle_number int, at double, longitude double, latitude double")
+    given = [(i // 2, rnd.choice([1, 2, 3, 4, None]), moment(), *rnd.choice([*[place()] * 4, (0.0, 0.0), (None, None)])) for i in range(200)]
+    points = spark.createDataFrame(given, "id long, vehicle_id int, at double, x double, y double")
+    silver, points = (df.withColumn("timestamp", F.timestamp_seconds("at")).drop("at") for df in (silver, points))
+
+    usable = silver.where("longitude is not null and latitude is not null and longitude != 0").withColumnRenamed("timestamp", "observed_at")
+    age = F.unix_micros("timestamp") - F.unix_micros("observed_at")
+    near = points.withColumn("n", F.monotonically_increasing_id()).join(usable, (F.col("vehicle_id") == F.col("vehicle_number")) & age.between(0, 600_000_000), "left")
+    apart = F.when(F.col("x") != 0, haversine_m(F.col("latitude"), F.col("longitude"), F.col("y"), F.col("x")))
+    best = near.withColumn("drift_m", apart).groupBy("n", "id", "vehicle_id").agg(F.max("observed_at").alias("observed_at"), F.collect_list(F.struct("observed_at", "drift_m")).alias("all"))
+    want = best.select("id", "vehicle_id", "observed_at", F.expr("array_min(transform(filter(all, a -> a.observed_at = observed_at), a -> a.drift_m))").alias("drift_m"))
+    got = sorted(map(str, map_drift(points, silver).collect()))
+    assert len(got) == 200 and sum("drift_m=None" not in r for r in got) > 50
+    assert got == sorted(map(str, want.collect()))
+
+
 def test_malformed_payloads_are_rejected_once(spark):
     from transitlake.operators.refine import reject_rows, classify_lines, message_lines
 

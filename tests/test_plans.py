@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from transitlake.operators.drift import map_drift
 from transitlake.operators.positions import points_in_viewport, write_spatially_clustered
 from transitlake.operators.refine import refine
 from transitlake.plans import positions, spatial, tables
@@ -37,6 +38,27 @@ def test_both_sides_of_close_pairs_share_one_scan(spark, sf001):
     assert plan.count("ReusedExchange") == 1
 
 
+def test_map_drift_copies_only_observations_near_the_end_of_a_stretch(spark):
+    observations = spark.range(0, 86400, 60).select(
+        F.lit(1).alias("vehicle_number"), F.timestamp_seconds("id").alias("timestamp"), F.lit(25.2).alias("longitude"), F.lit(54.7).alias("latitude")
+    )
+    points = spark.sql("select 1L as id, 1 as vehicle_id, timestamp_seconds(90) as timestamp, 25.2D as x, 54.7D as y")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then has its counts after the run
+    try:
+        result = map_drift(points, observations)
+        assert [r.drift_m for r in result.collect()] == [0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    nodes, dealt = [result._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Generate":
+            dealt.append(node.metrics().apply("numOutputRows").value())
+    # 1,440 observations, and the last ten of each of 24 hours once more.
+    assert dealt == [1440 + 240]
+
+
 def test_viewport_filter_reaches_the_clustered_scan(spark, sf001):
     plan = _plan(positions.points_in_viewport(spark, sf001))
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,25.19), LessThanOrEqual(x,25.37)" in plan

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from transitlake.functions.geo import has_fix, haversine_m
 
 TOLERANCE_S = 600
+# Length of a stretch of time that one vehicle is handled in, as a multiple of the tolerance.
+STRETCH_TOLERANCES = 6
 
 
 def map_drift(points: DataFrame, silver: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:
@@ -15,15 +17,15 @@ def map_drift(points: DataFrame, silver: DataFrame, tolerance_s: int = TOLERANCE
 
     A point meets its vehicle's latest observation that is not later and at most
     ``tolerance_s`` older; of several at that time the nearest counts.
-    Vehicles are dealt out by stretches of time as long as the tolerance, with
-    each observation in its own stretch and the next, so no vehicle's history is
-    in one task.
+    Vehicles are dealt out by stretches of time, so no vehicle's history is in one
+    task.  A stretch is several times the tolerance, and only the observations
+    within the tolerance of its end are also copied to the next.
     """
-    stretch = lambda t: F.floor(F.unix_seconds(t) / tolerance_s)
+    stretch = lambda t, later_s=0: F.floor((F.unix_seconds(t) + later_s) / (STRETCH_TOLERANCES * tolerance_s))
     seen = silver.where(F.col("vehicle_number").isNotNull() & has_fix(F.col("longitude"), F.col("latitude")))
     place = F.struct(F.col("longitude").cast("double").alias("x"), F.col("latitude").cast("double").alias("y"))
     seen = seen.groupBy(F.col("vehicle_number").alias("vehicle_id"), "timestamp").agg(F.collect_set(place).alias("places"))
-    seen = seen.select("vehicle_id", "timestamp", F.struct(F.col("timestamp").alias("at"), "places").alias("seen"), F.explode(F.array(stretch("timestamp"), stretch("timestamp") + 1)).alias("stretch"))
+    seen = seen.select("vehicle_id", "timestamp", F.struct(F.col("timestamp").alias("at"), "places").alias("seen"), F.explode(F.sequence(stretch("timestamp"), stretch("timestamp", tolerance_s))).alias("stretch"))
     given = points.select("id", "vehicle_id", F.col("timestamp").cast("timestamp").alias("timestamp"), "x", "y").withColumn("stretch", stretch("timestamp"))
     order = Window.partitionBy("vehicle_id", "stretch").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     both = given.withColumn("point", F.lit(True)).unionByName(seen, allowMissingColumns=True).withColumn("seen", F.last("seen", True).over(order)).where("point")
