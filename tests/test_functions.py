@@ -21,7 +21,11 @@ UTC = dt.timezone.utc
     ("2026-03-29 02:00:00", 3 * 3600 + 30 * 60, None),  # 03:30 did not exist today; the day before is over 24 h back
     ("2026-03-29 01:10:00", 3 * 3600 + 30 * 60, "2026-03-28 01:30:00"),  # 04:10 local: the day before is 23h40m back
     ("2026-10-25 02:00:00", 3 * 3600 + 30 * 60, "2026-10-25 01:30:00"),  # repeated hour: the later one
+    ("2026-03-29 01:10:00", 3 * 3600 + 10 * 60, "2026-03-28 01:10:00"),  # skipped today: exactly 24 h back, in UTC+2
+    ("2026-10-25 02:00:00", 5 * 3600, "2026-10-24 02:00:00"),  # an hour ahead after the change: exactly 24 h back, in UTC+3
     ("2026-03-02 08:00:00", 86400, None),
+    ("2026-03-02 08:00:00", -1, None),
+    ("2026-03-02 08:00:00", None, None),
 ])
 def test_fix_instant(spark, ts, seconds, expected):
     df = spark.createDataFrame([(dt.datetime.fromisoformat(ts).replace(tzinfo=UTC), seconds)], "ts timestamp, m bigint")

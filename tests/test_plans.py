@@ -1,11 +1,14 @@
 """Physical plans: no Python or shuffle in the parse, filters reaching the scans."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from transitlake.operators.drift import map_drift
 from transitlake.operators.positions import points_in_viewport, write_spatially_clustered
 from transitlake.operators.refine import refine
-from transitlake.plans import positions, spatial, tables
+from transitlake.plans import movement, positions, spatial, tables
 from transitlake.session import new_run_dir
 from transitlake.sources.tables import read_table
 
@@ -59,6 +62,14 @@ def test_map_drift_copies_only_observations_near_the_end_of_a_stretch(spark):
     assert dealt == [1440 + 240]
 
 
+@pytest.mark.parametrize("job", [movement.fix_timestamps, movement.stale_fixes])
+def test_fix_times_stay_short_enough_to_be_compiled(spark, sf001, job):
+    codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    generated = job(spark, sf001)._jdf.queryExecution().explainString(codegen)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", generated)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
 def test_viewport_filter_reaches_the_clustered_scan(spark, sf001):
     plan = _plan(positions.points_in_viewport(spark, sf001))
     assert "PushedFilters: [IsNotNull(x), IsNotNull(y), GreaterThanOrEqual(x,25.19), LessThanOrEqual(x,25.37)" in plan

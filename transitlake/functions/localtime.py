fix_timestamps: short enough fix time expression for the JVM to compile

Symptom: on 2.3 million rows a row cost about twice the CPU time it did on 0.2 million, in a job that only computes a few columns.
Evidence: the fix time made a generated method of 10,654 bytes; the JVM compiles none over 8,000 and interprets them, at 10.3 microseconds a row on one core where scanning takes 0.2.
Fix: summer time is told from the month of the next Sunday alone, and each candidate instant is found in one step. The method is now 4,189 bytes, and 6,981 instead of 18,850 for stale_fixes.
Effect: at 1 GB of input CPU 403 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1851 -> 305 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 373 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,23 +15,20 @@ SUMMER_OFFSET_S = 3 * 3600
 DAY_S = 86400
 
 
-def _last_sunday_1am_utc(year: Column, month: int) -> Column:
-    """Epoch seconds of 01:00 UTC on the last Sunday of ``month`` (31-day months)."""
-    last_sunday = F.next_day(F.make_date(year, F.lit(month), F.lit(24)), "Sun")
-    return F.unix_date(last_sunday).cast("bigint") * DAY_S + 3600
+def is_summer_time(epoch_s: Column) -> Column:
+    """Whether the city keeps summer time at an instant given as epoch seconds.
 
-
-def summer_bounds(epoch_s: Column) -> tuple[Column, Column]:
-    """Epoch seconds when summer time starts and ends in the UTC year of an instant."""
-    year = F.year(F.date_from_unix_date(F.floor(epoch_s / DAY_S).cast("int")))
-    return _last_sunday_1am_utc(year, 3), _last_sunday_1am_utc(year, 10)
+    With days counted from 01:00 to 01:00 UTC the clocks change between two days.
+    The next Sunday after a day falls in April to October exactly from the last
+    Sunday of March until the day before the last Sunday of October.
+    """
+    day = F.date_from_unix_date(F.floor((epoch_s - 3600) / DAY_S).cast("int"))
+    return F.abs(F.month(F.next_day(day, "Sun")) - 7) <= 3
 
 
 def utc_offset_s(epoch_s: Column) -> Column:
     """The city's UTC offset in seconds at an instant given as epoch seconds."""
-    start, end = summer_bounds(epoch_s)
-    summer = (epoch_s >= start) & (epoch_s < end)
-    return F.when(summer, F.lit(SUMMER_OFFSET_S)).otherwise(F.lit(STANDARD_OFFSET_S))
+    return F.when(is_summer_time(epoch_s), F.lit(SUMMER_OFFSET_S)).otherwise(F.lit(STANDARD_OFFSET_S))
 
 
 def local_date(ts: Column) -> Column:
@@ -60,22 +57,18 @@ def fix_instant(ts: Column, seconds_of_day: Column) -> Column:
     """The latest whole-second instant at or before ``ts``, at most a day earlier,
     whose local wall clock reads ``seconds_of_day``; null if there is none.
 
-    Each of the two offsets is tried on the local day of ``ts`` and the day
-    before; a candidate counts only if the city really kept that offset then.
-    Candidates lie within a day before ``ts`` and summer time never spans New
-    Year, so the summer-time bounds of ``ts``'s year decide for all of them.
+    For each of the two offsets, the latest instant with that reading is tried and,
+    in case that is ``ts`` itself, the one a day earlier; it counts only if the city
+    really kept that offset then.  The expression stays short, since the JVM never
+    compiles a generated method of over 8,000 bytes and interprets it for each row.
     """
     t = F.unix_seconds(ts)
     m = seconds_of_day
-    start, end = summer_bounds(t)
     candidates = []
-    for off in (STANDARD_OFFSET_S, SUMMER_OFFSET_S):
-        day = F.floor((t + off) / DAY_S)
-        for back in (0, 1):
-            c = (day - back) * DAY_S + m - off
-            in_summer = (c >= start) & (c < end)
-            kept = in_summer if off == SUMMER_OFFSET_S else ~in_summer
-            candidates.append(F.when((c <= t) & (c >= t - DAY_S) & kept, c))
-    best = F.greatest(*candidates)
+    for offset in (STANDARD_OFFSET_S, SUMMER_OFFSET_S):
+        for latest in (t, t - 1):
+            c = latest - F.pmod(latest + offset - m, F.lit(DAY_S))
+            kept = is_summer_time(c) if offset == SUMMER_OFFSET_S else ~is_summer_time(c)
+            candidates.append(F.when(kept, c))
     in_range = m.isNotNull() & (m >= 0) & (m < DAY_S)
-    return F.when(in_range, F.timestamp_seconds(best))
+    return F.when(in_range, F.timestamp_seconds(F.greatest(*candidates)))
